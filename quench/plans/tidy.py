@@ -247,9 +247,9 @@ _CURRENT_SQL = """cur AS (
 
 def _entry_sql(name: str) -> str:
     return f"""{name}_e AS (
-  SELECT lookup_key, arg_max("values", entry_no) AS v FROM {name}
+  SELECT lookup_key, arg_max(list_value("values"), entry_no)[1] AS v FROM {name}
   WHERE lookup_key <> 'column_names' GROUP BY lookup_key
-  HAVING arg_max("values", entry_no) IS NOT NULL AND len(arg_max("values", entry_no)) > 0)"""
+  HAVING arg_max(list_value("values"), entry_no)[1] IS NOT NULL AND len(arg_max(list_value("values"), entry_no)[1]) > 0)"""
 
 
 _NUM = "CASE WHEN regexp_full_match(ch.v[{i}], '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(ch.v[{i}] AS DOUBLE) END AS {n}"
@@ -308,10 +308,10 @@ FROM specimens"""
 def _long_sql(name: str) -> str:
     return f"""SELECT '{name}' AS lookup, e.lookup_key, CAST(u.pos - 1 AS INTEGER) AS position,
     h.hv[u.pos] AS column_name, u.val AS value, e.entry_no
-  FROM (SELECT lookup_key, arg_max(entry_no, entry_no) AS entry_no, arg_max("values", entry_no) AS v
+  FROM (SELECT lookup_key, arg_max(entry_no, entry_no) AS entry_no, arg_max(list_value("values"), entry_no)[1] AS v
         FROM {name} WHERE lookup_key <> 'column_names' GROUP BY lookup_key) e,
        LATERAL (SELECT unnest(e.v) AS val, unnest(generate_series(1, len(e.v))) AS pos) u,
-       (SELECT arg_max("values", entry_no) AS hv FROM {name} WHERE lookup_key = 'column_names') h
+       (SELECT arg_max(list_value("values"), entry_no)[1] AS hv FROM {name} WHERE lookup_key = 'column_names') h
   WHERE e.v IS NOT NULL AND len(e.v) > 0"""
 
 
@@ -321,7 +321,7 @@ LOAD_LOOKUP_TABLES_SQL = "\nUNION ALL\n".join(_long_sql(n) for n in LOOKUP_ORDER
 def _repeated_sql(name: str) -> str:
     return f"""SELECT '{name}' AS lookup, lookup_key, CAST(count(*) AS INTEGER) AS n_rows,
     max(entry_no) AS winning_entry_no,
-    (arg_max("values", entry_no) IS NULL OR len(arg_max("values", entry_no)) = 0) AS winner_empty,
+    (arg_max(list_value("values"), entry_no)[1] IS NULL OR len(arg_max(list_value("values"), entry_no)[1]) = 0) AS winner_empty,
     count(DISTINCT coalesce(CAST(to_json("values") AS VARCHAR), 'null')) > 1 AS values_differ
   FROM {name} WHERE lookup_key <> 'column_names' GROUP BY lookup_key HAVING count(*) >= 2"""
 
@@ -346,9 +346,9 @@ SELECT target, specimen_id, row_number() OVER (PARTITION BY target ORDER BY spec
 FROM tidy"""
 
 TREATMENT_STEPS_SQL = """WITH e AS (
-  SELECT lookup_key, arg_max("values", entry_no) AS v FROM heat_treatment
+  SELECT lookup_key, arg_max(list_value("values"), entry_no)[1] AS v FROM heat_treatment
   WHERE lookup_key <> 'column_names' GROUP BY lookup_key
-  HAVING arg_max("values", entry_no) IS NOT NULL AND len(arg_max("values", entry_no)) > 0),
+  HAVING arg_max(list_value("values"), entry_no)[1] IS NOT NULL AND len(arg_max(list_value("values"), entry_no)[1]) > 0),
 p AS (
   SELECT lookup_key, u.pos AS step_no, u.step
   FROM e, LATERAL (SELECT unnest(string_split(e.v[1], '，')) AS step,
