@@ -34,10 +34,13 @@ def dense_index(
     index_col: str = "row_index",
     n_buckets: int | None = None,
     accuracy: int = 10000,
+    tiebreak: list[str] | None = None,
 ) -> DataFrame:
     """Add ``index_col``: 0, 1, ... in ascending ``order_by`` within each ``partition_by`` group.
 
-    ``order_by`` should be unique within a group (ties are numbered in an arbitrary order).
+    ``order_by`` (then ``tiebreak``) should be unique within a group, or equal rows are
+    numbered in an arbitrary order. Buckets are ranges of ``order_by`` alone, so equal values
+    always share a bucket and the numbering is exact whatever the bucket bounds.
     ``n_buckets`` defaults to the session's shuffle partition count, so each bucket is a
     shuffle partition's worth of rows.
     """
@@ -56,7 +59,7 @@ def dense_index(
     counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*keys).orderBy(order_by)
+    within = Window.partitionBy(*keys).orderBy(order_by, *(tiebreak or []))
     numbered = bucketed.withColumn("_rn", F.row_number().over(within))
     return (
         numbered.join(broadcast_if_small(offsets), keys)
