@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quench.functions.cells import is_missing_cell
-from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, broadcast_if_small
+from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, measured_bytes
 
 
 def category_dictionary(
@@ -49,14 +49,20 @@ def apply_codes(
     output: dict[str, str] | None = None,
     broadcast_max_bytes: int | None = DEFAULT_BROADCAST_MAX_BYTES,
 ) -> DataFrame:
-    """Replace each category column by its code (missing values have none, so NULL)."""
+    """Replace each category column by its code (missing values have none, so NULL).
+
+    The whole dictionary is measured once; when it fits the bound every per-column side is
+    broadcast, otherwise each join shuffles on the value.
+    """
     output = output or {c: c for c in columns}
+    small = broadcast_max_bytes is not None and measured_bytes(dictionary) <= broadcast_max_bytes
     out = df
     for c in columns:
         codes = dictionary.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}")
         )
-        codes = broadcast_if_small(codes, broadcast_max_bytes)
+        if small:
+            codes = F.broadcast(codes)
         out = out.join(codes, out[c] == codes[f"_v_{c}"], "left").drop(f"_v_{c}")
         out = out.drop(c).withColumnRenamed(f"_code_{c}", output[c])
     return out

@@ -11,7 +11,7 @@ scaling are projections, and scaling statistics are a one-row broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quench.functions.cells import clean_cell, is_missing_cell, is_plain_number, number_or_zero
@@ -74,13 +74,25 @@ def bad_cells(sheet: DataFrame) -> DataFrame:
     return flagged.select("row_no", "b.column_name", "b.cell")
 
 
-def readable_rows(sheet: DataFrame) -> DataFrame:
-    """Sheet rows without any unreadable cell (the row-level test behind the quarantine)."""
+TOKENS = "_tokens"
+
+
+def with_tokens(sheet: DataFrame) -> DataFrame:
+    """Add the parsed packed-element tokens once, so every later expression refers to one column."""
+    return sheet.withColumn(TOKENS, parse_tokens(OTHER_COLUMN))
+
+
+def row_is_readable() -> Column:
+    """No unreadable number cell and no bad token (needs the :func:`with_tokens` column)."""
     ok = F.lit(True)
     for c in NUMBER_COLUMNS:
         ok = ok & (is_missing_cell(c) | F.coalesce(is_plain_number(c), F.lit(False)))
-    ok = ok & (is_missing_field(OTHER_COLUMN) | ~has_bad_token(parse_tokens(OTHER_COLUMN)))
-    return sheet.where(ok)
+    return ok & (is_missing_field(OTHER_COLUMN) | ~has_bad_token(F.col(TOKENS)))
+
+
+def readable_rows(sheet: DataFrame) -> DataFrame:
+    """Sheet rows without any unreadable cell (the row-level test behind the quarantine)."""
+    return with_tokens(sheet).where(row_is_readable()).drop(TOKENS)
 
 
 def quarantined_rows(sheet: DataFrame) -> DataFrame:
@@ -105,8 +117,10 @@ def sheet_features(sheet: DataFrame, lenient: bool = False) -> DataFrame:
     NULL, and both are 0 when the packed field itself is missing or '0'.
     """
     dictionary = build_dictionary(sheet, CATEGORY_COLUMNS)
-    rows = sheet if lenient else readable_rows(sheet)
-    tokens = parse_tokens(OTHER_COLUMN)
+    rows = with_tokens(sheet)
+    if not lenient:
+        rows = rows.where(row_is_readable())
+    tokens = F.col(TOKENS)
     no_other = is_missing_field(OTHER_COLUMN)
     cols = [F.col("row_no")]
     for e in FEATURE_ELEMENTS:
@@ -172,8 +186,9 @@ def element_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def element_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final amount of every element of each readable row, tokens overriding the columns."""
-    sheet = readable_rows(load_sheet(spark, data_dir))
-    last = last_of_each_name(parse_tokens(OTHER_COLUMN))
+    sheet = with_tokens(load_sheet(spark, data_dir))
+    sheet = sheet.where(row_is_readable())
+    last = last_of_each_name(F.col(TOKENS))
     no_other = is_missing_field(OTHER_COLUMN)
     tokens = F.when(no_other, F.array().cast("array<struct<element:string,amount:double,from_token:boolean>>")).otherwise(
         F.transform(

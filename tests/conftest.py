@@ -28,8 +28,9 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    has_dir = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext._jsc.sc().getCheckpointDir().isDefined()
+    if not has_dir:
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
