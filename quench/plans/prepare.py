@@ -232,3 +232,93 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = prepared_table(load_sheet(spark, data_dir))
     wide = prepared.select("row_no", feature_array().alias("features"), *SHEET_TARGETS)
     return targets_long(wide, SHEET_TARGETS, ids=["row_no", "features"]).select("row_no", "target", "features", "y")
+
+
+# Reference SQL (DuckDB) over tables registered under their names, stating each query's result.
+_PLAIN = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+_TEXT_COLUMNS = ", ".join(SHEET_TEXT_COLUMNS)
+
+
+def _missing(c: str) -> str:
+    return f"({c} IS NULL OR {c} IN ('', '-'))"
+
+
+def _num_or_zero(c: str) -> str:
+    return f"CASE WHEN {_missing(c)} THEN 0.0 WHEN regexp_full_match({c}, {_PLAIN}) THEN CAST({c} AS DOUBLE) END"
+
+
+_OTHER_MISSING = "(other IS NULL OR other IN ('', '-', '0'))"
+_TOKENS = f"""list_transform(string_split(other, '，'), lambda t: {{
+      'token': t,
+      'name': CASE WHEN regexp_matches(t, '[0-9]') THEN regexp_extract(t, '^([^0-9]*)', 1) END,
+      'value': CASE WHEN regexp_full_match(regexp_extract(t, '^[^0-9]*([0-9].*)$', 1), {_PLAIN})
+                    THEN CAST(regexp_extract(t, '^[^0-9]*([0-9].*)$', 1) AS DOUBLE) END}})"""
+_READABLE = " AND ".join(
+    [f"({_missing(c)} OR regexp_full_match({c}, {_PLAIN}))" for c in NUMBER_COLUMNS]
+    + [f"({_OTHER_MISSING} OR NOT list_bool_or(list_transform(toks, lambda x: x.name IS NULL OR x.value IS NULL)))"]
+)
+
+CLEAN_SHEET_CELLS_SQL = "SELECT row_no, " + ", ".join(
+    f"CASE WHEN {_missing(c)} THEN '0' ELSE {c} END AS {c}" for c in SHEET_TEXT_COLUMNS
+) + " FROM sheet"
+
+CATEGORY_DICTIONARY_SQL = f"""WITH l AS (
+  {" UNION ALL ".join(f"SELECT row_no, '{c}' AS column_name, {c} AS value FROM sheet" for c in CATEGORY_COLUMNS)}),
+f AS (SELECT column_name, value, min(row_no) AS first_row_no, count(*) AS n_rows FROM l
+      WHERE value IS NOT NULL AND value NOT IN ('', '-', '0') GROUP BY ALL)
+SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY first_row_no) AS INTEGER) AS code,
+  first_row_no, n_rows FROM f"""
+
+ELEMENT_TOKENS_SQL = f"""WITH t AS (SELECT row_no, {_TOKENS} AS toks FROM sheet WHERE NOT {_OTHER_MISSING})
+SELECT row_no, CAST(i - 1 AS INTEGER) AS position, toks[i].token AS token, toks[i].name AS name, toks[i].value AS value,
+  toks[i].name IS NOT NULL AND toks[i].value IS NOT NULL AS valid
+FROM t, range(1, len(toks) + 1) r(i)"""
+
+QUARANTINE_SHEET_ROWS_SQL = f"""WITH t AS (SELECT *, {_TOKENS} AS toks FROM sheet)
+{" UNION ALL ".join(f"SELECT row_no, '{c}' AS column_name, {c} AS cell FROM t WHERE NOT {_missing(c)} AND NOT regexp_full_match({c}, {_PLAIN})" for c in NUMBER_COLUMNS)}
+UNION ALL SELECT row_no, 'other' AS column_name, other AS cell FROM t
+  WHERE NOT {_OTHER_MISSING} AND list_bool_or(list_transform(toks, lambda x: x.name IS NULL OR x.value IS NULL))"""
+
+
+def _features_sql(lenient: bool) -> str:
+    def last(e: str) -> str:
+        return f"list_filter(toks, lambda x: x.name = '{e}' AND x.value IS NOT NULL)[-1].value"
+
+    elements = []
+    for e in FEATURE_ELEMENTS:
+        if e in SHEET_ELEMENTS:
+            elements.append(f"CASE WHEN {_OTHER_MISSING} THEN {_num_or_zero(e)} ELSE coalesce({last(e)}, {_num_or_zero(e)}) END AS {e}")
+        else:
+            elements.append(f"CASE WHEN {_OTHER_MISSING} THEN 0.0 ELSE {last(e)} END AS {e}")
+    codes = ", ".join(f"(SELECT code FROM d WHERE d.column_name = '{c}' AND d.value = t.{c}) AS {c}" for c in CATEGORY_COLUMNS)
+    where = "" if lenient else f"WHERE {_READABLE}"
+    return f"""WITH d AS ({CATEGORY_DICTIONARY_SQL}),
+t AS (SELECT *, {_TOKENS} AS toks FROM sheet)
+SELECT row_no, {", ".join(elements)}, {codes},
+  {", ".join(f"{_num_or_zero(c)} AS {c}" for c in SHEET_TARGETS)}
+FROM t {where}"""
+
+
+FEATURES_AND_TARGETS_SQL = _features_sql(lenient=False)
+FEATURES_AND_TARGETS_LENIENT_SQL = _features_sql(lenient=True)
+
+PREPARE_TRAINING_TABLE_SQL = f"""WITH f AS ({FEATURES_AND_TARGETS_SQL}),
+r AS (SELECT {", ".join(f"min({c}) AS {c}_lo, max({c}) AS {c}_hi" for c in CATEGORY_COLUMNS)} FROM f)
+SELECT row_no, {", ".join(f"CASE WHEN {e} > -1 THEN ln({e} + 1) END AS {e}" for e in FEATURE_ELEMENTS)},
+  {", ".join(f"CASE WHEN r.{c}_hi > r.{c}_lo THEN ({c} - r.{c}_lo) / ((r.{c}_hi - r.{c}_lo) / 2) - 1 END AS {c}" for c in CATEGORY_COLUMNS)},
+  {", ".join(SHEET_TARGETS)}
+FROM f, r"""
+
+FEATURE_VECTORS_SQL = f"""WITH p AS ({PREPARE_TRAINING_TABLE_SQL})
+{" UNION ALL ".join(f"SELECT row_no, '{t}' AS target, [{', '.join(FEATURE_COLUMNS)}] AS features, {t} AS y FROM p" for t in SHEET_TARGETS)}"""
+
+ELEMENT_VALUES_SQL = f"""WITH t AS (SELECT *, {_TOKENS} AS toks FROM sheet),
+r AS (SELECT * FROM t WHERE {_READABLE}),
+tk AS (SELECT row_no, toks[i].name AS element, toks[i].value AS amount, i FROM r, range(1, len(toks) + 1) g(i)
+       WHERE NOT {_OTHER_MISSING} AND toks[i].name IS NOT NULL AND toks[i].value IS NOT NULL),
+last_ AS (SELECT row_no, element, arg_max(amount, i) AS amount FROM tk GROUP BY ALL),
+cols AS ({" UNION ALL ".join(f"SELECT row_no, '{e}' AS element, {_num_or_zero(e)} AS amount FROM r" for e in SHEET_ELEMENTS)})
+SELECT row_no, element, amount, true AS from_token FROM last_
+UNION ALL SELECT c.row_no, c.element, c.amount, false FROM cols c
+  WHERE NOT EXISTS (SELECT 1 FROM last_ l WHERE l.row_no = c.row_no AND l.element = c.element)
+{" ".join(f"UNION ALL SELECT row_no, '{e}', 0.0, false FROM r WHERE {_OTHER_MISSING}" for e in EXTRA_ELEMENTS)}"""
