@@ -7,6 +7,8 @@ broadcast only when its measured size is bounded.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,37 +18,66 @@ from quench.operators.lookups import attribute_table, header_names
 from quench.schema import LOOKUP_KEYS, LOOKUP_ORDER, NUMERIC_LOOKUPS
 
 
-def attach_lookup(
-    facts: DataFrame,
+@dataclass
+class Dimension:
+    """A lookup reduced to one row per key, with its attribute columns named for the facts."""
+
+    lookup: str
+    key_columns: list[str]
+    table: DataFrame
+    key_alias: str
+    attributes: list[str]
+
+
+def dimension(
     raw_lookup: DataFrame,
     lookup: str,
     key_columns: list[str],
+    existing_columns: list[str],
     names: list[str] | None = None,
     numeric: bool = False,
-    matched_column: str | None = None,
     broadcast_max_bytes: int | None = DEFAULT_BROADCAST_MAX_BYTES,
-) -> DataFrame:
-    """Left-join one lookup's attributes onto ``facts`` by the '-' joined key of ``key_columns``.
+) -> Dimension:
+    """Build a lookup's dimension once: deduplicated, widened, measured and marked for broadcast if small.
 
-    Attribute names clashing with an existing column are prefixed with the lookup's name.
-    ``matched_column``, when given, names a boolean telling whether an entry was found.
+    Attribute names clashing with an existing fact column are prefixed with the lookup's name.
     """
     if names is None:
         names = header_names(raw_lookup)
-    existing = {c.lower() for c in facts.columns}
+    existing = {c.lower() for c in existing_columns}
     out_names = [f"{lookup}_{n}" if n.lower() in existing else n for n in names]
     key_alias = f"_{lookup}_key"
     dim = attribute_table(raw_lookup, names=names, numeric=numeric, key_alias=key_alias)
     dim = dim.select(key_alias, *[F.col(f"`{n}`").alias(o) for n, o in zip(names, out_names)])
+    dim = dim.withColumn(f"_{lookup}_found", F.lit(True))
+    return Dimension(lookup, key_columns, broadcast_if_small(dim, broadcast_max_bytes), key_alias, out_names)
+
+
+def join_dimension(facts: DataFrame, dim: Dimension, matched_column: str | None = None) -> DataFrame:
+    """Left-join a dimension by the '-' joined key of its key columns; the row count never changes."""
+    joined = facts.withColumn(dim.key_alias, composite_key(*dim.key_columns)).join(dim.table, dim.key_alias, "left")
+    found = f"_{dim.lookup}_found"
     if matched_column:
-        dim = dim.withColumn(f"_{lookup}_found", F.lit(True))
-    dim = broadcast_if_small(dim, broadcast_max_bytes)
-    joined = facts.withColumn(key_alias, composite_key(*key_columns)).join(dim, key_alias, "left")
-    if matched_column:
-        joined = joined.withColumn(matched_column, F.coalesce(F.col(f"_{lookup}_found"), F.lit(False))).drop(
-            f"_{lookup}_found"
-        )
-    return joined.drop(key_alias)
+        joined = joined.withColumn(matched_column, F.coalesce(F.col(found), F.lit(False)))
+    return joined.drop(dim.key_alias, found)
+
+
+def attach_lookup(
+    facts: DataFrame,
+    raw_lookup: DataFrame,
+    lookup: str,
+    key_columns: list[str],
+    names: list[str] | None = None,
+    numeric: bool = False,
+    matched_column: str | None = None,
+    broadcast_max_bytes: int | None = DEFAULT_BROADCAST_MAX_BYTES,
+) -> DataFrame:
+    """Left-join one lookup's attributes onto ``facts`` by the '-' joined key of ``key_columns``.
+
+    ``matched_column``, when given, names a boolean telling whether an entry was found.
+    """
+    dim = dimension(raw_lookup, lookup, key_columns, facts.columns, names, numeric, broadcast_max_bytes)
+    return join_dimension(facts, dim, matched_column)
 
 
 def enrich_available(

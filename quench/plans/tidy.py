@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quench.functions.cells import plain_number
 from quench.functions.keys import composite_key
-from quench.operators.enrich import attach_lookup
+from quench.operators.enrich import Dimension, attach_lookup, dimension, join_dimension
 from quench.operators.indexing import dense_index
 from quench.operators.lookups import header_names, long_attributes, lookup_entries, repeated_keys
 from quench.operators.reshape import split_by_target
@@ -24,6 +24,7 @@ from quench.schema import (
     LOOKUP_KEYS,
     LOOKUP_ORDER,
     MICROSTRUCTURE_COLUMNS,
+    NUMERIC_LOOKUPS,
     SPECIMEN_COLUMNS,
     SPECIMEN_TARGETS,
 )
@@ -52,12 +53,21 @@ def load_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in LOOKUP_ORDER}
 
 
-def enrich_specimens(specimens: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+def specimen_dimensions(lookups: dict[str, DataFrame], existing_columns: list[str] = SPECIMEN_COLUMNS) -> list[Dimension]:
+    """The three lookups as dimensions, built and measured once: chemistry as numbers, the rest as text."""
+    return [
+        dimension(lookups[name], name, LOOKUP_KEYS[name], existing_columns, numeric=name in NUMERIC_LOOKUPS)
+        for name in LOOKUP_ORDER
+    ]
+
+
+def enrich_specimens(
+    specimens: DataFrame, lookups: dict[str, DataFrame], dimensions: list[Dimension] | None = None
+) -> DataFrame:
     """Attach chemistry (numbers), microstructure and heat treatment (text) to each row."""
     out = specimens
-    out = attach_lookup(out, lookups["chemistry"], "chemistry", LOOKUP_KEYS["chemistry"], numeric=True)
-    out = attach_lookup(out, lookups["microstructure"], "microstructure", LOOKUP_KEYS["microstructure"])
-    out = attach_lookup(out, lookups["heat_treatment"], "heat_treatment", LOOKUP_KEYS["heat_treatment"])
+    for dim in dimensions or specimen_dimensions(lookups, specimens.columns):
+        out = join_dimension(out, dim)
     for name in LOOKUP_ATTRIBUTES:
         if name not in out.columns:
             out = out.withColumn(name, F.lit(None).cast("double" if name in CHEMISTRY_COLUMNS else "string"))

@@ -19,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quench.operators.upsert import DEFAULT_BUCKETS, VersionedTable, replace_buckets
-from quench.plans.tidy import TIDY_BY_TARGET_SQL, enrich_specimens, load_lookups
+from quench.plans.tidy import TIDY_BY_TARGET_SQL, enrich_specimens, load_lookups, specimen_dimensions
 from quench.operators.reshape import split_by_target
 from quench.schema import SPECIMEN_TARGETS
 from quench.session import scratch_path
@@ -66,13 +66,17 @@ class TidyStreamSink:
         self.versions = VersionedTable(spark, f"{root}/versions", n_buckets=n_buckets)
         self.tidy_path = f"{root}/tidy"
         self.lookups = lookups
+        # Lookups are static: deduplicate, measure and cache them once for every micro-batch.
+        self.dimensions = specimen_dimensions(lookups)
+        for dim in self.dimensions:
+            dim.table.persist()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.versions.merge(batch, str(batch_id))
         if not touched:
             return
         current = self.versions.current(touched).drop("n_versions", "n_copies")
-        enriched = enrich_specimens(current, self.lookups)
+        enriched = enrich_specimens(current, self.lookups, self.dimensions)
         tidy = split_by_target(enriched, SPECIMEN_TARGETS, drop="missing")
         replace_buckets(tidy.select(*STREAM_COLUMNS, "bucket"), self.tidy_path)
 
