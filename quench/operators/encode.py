@@ -1,17 +1,18 @@
 """Ordinal category codes by first appearance: 1, 2, ... in row order, per column.
 
 The dictionary is built by one partially aggregated group-by over (column, value) with
-the least row number, then numbered per column: its size is the number of distinct
-values, not the number of rows. Codes go back onto the rows by one left join per column,
+the least row number, then numbered per column with range buckets (no single task sorts
+a column's values): its size is the number of distinct values, not the number of rows. Codes go back onto the rows by one left join per column,
 broadcast when the dictionary's measured size allows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quench.functions.cells import is_missing_cell
+from quench.operators.indexing import dense_index
 from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, measured_bytes
 
 
@@ -32,11 +33,13 @@ def category_dictionary(
     firsts = long.groupBy("column_name", "value").agg(
         F.min(order_col).alias(f"first_{order_col}"), F.count(F.lit(1)).alias("n_rows")
     )
-    w = Window.partitionBy("column_name").orderBy(f"first_{order_col}", "value")
-    return firsts.select(
+    numbered = dense_index(
+        firsts, order_by=f"first_{order_col}", partition_by="column_name", index_col="_code", tiebreak=["value"]
+    )
+    return numbered.select(
         "column_name",
         "value",
-        F.row_number().over(w).cast("int").alias("code"),
+        (F.col("_code") + 1).cast("int").alias("code"),
         F.col(f"first_{order_col}").cast("long").alias(f"first_{order_col}"),
         F.col("n_rows").cast("long"),
     )

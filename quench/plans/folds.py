@@ -15,6 +15,7 @@ from quench.functions.scaling import linear_scale, log_scale
 from quench.operators.folds import assign_folds, seeded_positions, split_rows
 from quench.plans.prepare import load_sheet, prepared_table, sheet_features
 from quench.schema import CATEGORY_COLUMNS
+from quench.session import cut_lineage
 
 DEFAULT_K = 10
 DEFAULT_SEED = 1
@@ -57,7 +58,7 @@ def train_fold_ranges(assigned: DataFrame, columns: list[str], k: int) -> DataFr
 
 def fold_safe_scaling(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """Category codes scaled per fold by its training rows' range; elements as ln(x + 1)."""
-    features = sheet_features(load_sheet(spark, data_dir))
+    features = cut_lineage(sheet_features(load_sheet(spark, data_dir)))
     assigned = assign_folds(features, "row_no", k, seed)
     codes = assigned.select("row_no", "fold", *[F.col(c).cast("double").alias(c) for c in CATEGORY_COLUMNS], *FOLD_SAFE_ELEMENTS)
     stats = train_fold_ranges(codes, CATEGORY_COLUMNS, k)

@@ -35,7 +35,7 @@ from quench.schema import (
     SHEET_TARGETS,
     SHEET_TEXT_COLUMNS,
 )
-from quench.session import read_table
+from quench.session import cut_lineage, read_table
 
 NUMBER_COLUMNS = SHEET_ELEMENTS + SHEET_TARGETS
 PREPARED_COLUMNS = ["row_no"] + FEATURE_COLUMNS + SHEET_TARGETS
@@ -116,7 +116,8 @@ def sheet_features(sheet: DataFrame, lenient: bool = False) -> DataFrame:
     element overrides that column (the last repeat wins); Cu and Al named by no token are
     NULL, and both are 0 when the packed field itself is missing or '0'.
     """
-    dictionary = build_dictionary(sheet, CATEGORY_COLUMNS)
+    # The dictionary is read once per category column: materialize it once.
+    dictionary = cut_lineage(build_dictionary(sheet, CATEGORY_COLUMNS))
     rows = with_tokens(sheet)
     if not lenient:
         rows = rows.where(row_is_readable())
@@ -139,8 +140,13 @@ def sheet_features(sheet: DataFrame, lenient: bool = False) -> DataFrame:
 
 
 def prepared_table(sheet: DataFrame) -> DataFrame:
-    """Features and targets scaled for training: ln(x + 1) elements, codes onto [-1, 1]."""
-    return normalize_table(sheet_features(sheet), CATEGORY_COLUMNS, FEATURE_ELEMENTS).select(*PREPARED_COLUMNS)
+    """Features and targets scaled for training: ln(x + 1) elements, codes onto [-1, 1].
+
+    The features are materialized once, so fitting the ranges and applying them read a
+    stored table instead of parsing and encoding the sheet twice.
+    """
+    features = cut_lineage(sheet_features(sheet))
+    return normalize_table(features, CATEGORY_COLUMNS, FEATURE_ELEMENTS).select(*PREPARED_COLUMNS)
 
 
 def feature_array(columns: list[str] = FEATURE_COLUMNS):
