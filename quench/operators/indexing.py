@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quench.operators.joins import broadcast_if_small
+from quench.session import cut_lineage
 
 
 def _bucket_expr(value: Column, bounds: list) -> Column:
@@ -45,6 +46,8 @@ def dense_index(
     shuffle partition's worth of rows.
     """
     spark = df.sparkSession
+    # Three passes follow (quantiles, bucket counts, numbering): compute the input once.
+    df = cut_lineage(df)
     groups = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
     if n_buckets is None:
         n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

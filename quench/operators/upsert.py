@@ -98,20 +98,31 @@ class VersionedTable:
             F.countDistinct(v).cast("int").alias("n_versions"), F.sum("copies").cast("int").alias("n_copies")
         )
         old_cur = self._read(self.current_path, touched)
-        rows = latest_new
+        latest = latest_new
         if old_cur is not None:
-            rows = old_cur.drop("n_versions", "n_copies").unionByName(latest_new)
-        cur = current_versions(rows, k, v).join(counts, k)
+            latest = current_versions(old_cur.drop("n_versions", "n_copies").unionByName(latest_new), k, v)
+        cur = latest.join(counts, k)
 
         stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        log.write.mode("overwrite").partitionBy("bucket").parquet(f"{stage}/log")
-        cur.write.mode("overwrite").partitionBy("bucket").parquet(f"{stage}/current")
+        _write_buckets(log, f"{stage}/log", "overwrite")
+        _write_buckets(cur, f"{stage}/current", "overwrite")
         for name, path in (("log", self.log_path), ("current", self.current_path)):
-            staged = self.spark.read.parquet(f"{stage}/{name}")
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+            replace_buckets(self.spark.read.parquet(f"{stage}/{name}"), path)
         return touched
 
 
+def _write_buckets(df: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
+    """Write ``df`` partitioned by bucket, rows of a bucket gathered into few writer tasks.
+
+    The rebalance hint clusters rows by bucket, and adaptive execution splits a partition
+    that grows too large into several tasks, so a big bucket never lands in one task.
+    """
+    writer = df.hint("rebalance", "bucket").write.mode(mode)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("bucket").parquet(path)
+
+
 def replace_buckets(df: DataFrame, path: str) -> None:
     """Overwrite exactly the ``bucket`` partitions present in ``df`` under ``path``."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    _write_buckets(df, path, "overwrite", dynamic=True)

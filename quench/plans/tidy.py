@@ -243,6 +243,7 @@ def step_parts(step):
 def index_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written index of each per-target table: 0, 1, ... in ascending specimen_id order."""
     tidy = tidy_by_target(spark, data_dir).select("target", "specimen_id")
+    # dense_index materializes this two-column projection once before numbering it.
     return dense_index(tidy, order_by="specimen_id", partition_by="target", index_col="row_index").select(
         "target", "specimen_id", "row_index"
     )
