@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quench.functions.keys import composite_key
-from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, broadcast_if_small
+from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, is_small
 from quench.operators.lookups import attribute_table, header_names
 from quench.schema import LOOKUP_KEYS, LOOKUP_ORDER, NUMERIC_LOOKUPS
 
@@ -27,6 +27,7 @@ class Dimension:
     table: DataFrame
     key_alias: str
     attributes: list[str]
+    broadcast: bool
 
 
 def dimension(
@@ -50,12 +51,24 @@ def dimension(
     dim = attribute_table(raw_lookup, names=names, numeric=numeric, key_alias=key_alias)
     dim = dim.select(key_alias, *[F.col(f"`{n}`").alias(o) for n, o in zip(names, out_names)])
     dim = dim.withColumn(f"_{lookup}_found", F.lit(True))
-    return Dimension(lookup, key_columns, broadcast_if_small(dim, broadcast_max_bytes), key_alias, out_names)
+    small = is_small(dim, broadcast_max_bytes)
+    return Dimension(lookup, key_columns, F.broadcast(dim) if small else dim, key_alias, out_names, small)
 
 
 def join_dimension(facts: DataFrame, dim: Dimension, matched_column: str | None = None) -> DataFrame:
-    """Left-join a dimension by the '-' joined key of its key columns; the row count never changes."""
-    joined = facts.withColumn(dim.key_alias, composite_key(*dim.key_columns)).join(dim.table, dim.key_alias, "left")
+    """Left-join a dimension by the '-' joined key of its key columns; the row count never changes.
+
+    When the dimension is too large to broadcast, rows whose key has a NULL part (they can
+    never match) bypass the shuffle and are appended with NULL attributes, so they cannot
+    pile up in the one shuffle partition that NULL keys hash to.
+    """
+    keyed = facts.withColumn(dim.key_alias, composite_key(*dim.key_columns))
+    if dim.broadcast:
+        joined = keyed.join(dim.table, dim.key_alias, "left")
+    else:
+        matched = keyed.where(F.col(dim.key_alias).isNotNull()).join(dim.table, dim.key_alias, "left")
+        unkeyed = keyed.where(F.col(dim.key_alias).isNull())
+        joined = matched.unionByName(unkeyed, allowMissingColumns=True)
     found = f"_{dim.lookup}_found"
     if matched_column:
         joined = joined.withColumn(matched_column, F.coalesce(F.col(found), F.lit(False)))

@@ -18,6 +18,11 @@ def measured_bytes(df: DataFrame) -> int:
     return int(row["b"] or 0)
 
 
+def is_small(df: DataFrame, max_bytes: int | None = DEFAULT_BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` fits the broadcast bound, by measuring it."""
+    return max_bytes is not None and max_bytes > 0 and measured_bytes(df) <= max_bytes
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark ``df`` for a broadcast hash join when its measured size is at most ``max_bytes``.
 

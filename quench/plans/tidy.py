@@ -15,6 +15,7 @@ from quench.functions.cells import plain_number
 from quench.functions.keys import composite_key
 from quench.operators.enrich import Dimension, attach_lookup, dimension, join_dimension
 from quench.operators.indexing import dense_index
+from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES
 from quench.operators.lookups import header_names, long_attributes, lookup_entries, repeated_keys
 from quench.operators.reshape import split_by_target
 from quench.operators.versions import current_versions
@@ -53,10 +54,21 @@ def load_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in LOOKUP_ORDER}
 
 
-def specimen_dimensions(lookups: dict[str, DataFrame], existing_columns: list[str] = SPECIMEN_COLUMNS) -> list[Dimension]:
+def specimen_dimensions(
+    lookups: dict[str, DataFrame],
+    existing_columns: list[str] = SPECIMEN_COLUMNS,
+    broadcast_max_bytes: int | None = DEFAULT_BROADCAST_MAX_BYTES,
+) -> list[Dimension]:
     """The three lookups as dimensions, built and measured once: chemistry as numbers, the rest as text."""
     return [
-        dimension(lookups[name], name, LOOKUP_KEYS[name], existing_columns, numeric=name in NUMERIC_LOOKUPS)
+        dimension(
+            lookups[name],
+            name,
+            LOOKUP_KEYS[name],
+            existing_columns,
+            numeric=name in NUMERIC_LOOKUPS,
+            broadcast_max_bytes=broadcast_max_bytes,
+        )
         for name in LOOKUP_ORDER
     ]
 

@@ -95,3 +95,17 @@ def test_target_filters_and_union(spark):
     a = spark.createDataFrame([(1, 2)], "a long, b long")
     b = spark.createDataFrame([(3, 4)], "a long, c long")
     assert sorted(tuple(r) for r in union_by_name(a, b).collect()) == [(1, 2, None), (3, None, 4)]
+
+
+def test_shuffled_lookup_join_keeps_null_keys(spark, scratch_dir):
+    from quench.operators.enrich import dimension, join_dimension
+
+    heat = spark.createDataFrame(
+        [("column_names", 0, ["steps"]), ("45-1", 1, ["淬火"]), ("45-2", 2, [])], "lookup_key string, entry_no long, values array<string>"
+    )
+    facts = spark.createDataFrame([(1, "45", "1"), (2, "45", None), (3, None, "1"), (4, "45", "2")], "id long, grade string, treatment_no string")
+    for bound in (None, 64 * 1024 * 1024):
+        dim = dimension(heat, "heat_treatment", ["grade", "treatment_no"], facts.columns, broadcast_max_bytes=bound)
+        assert dim.broadcast == (bound is not None)
+        got = sorted((r.id, r.steps, r.m) for r in join_dimension(facts, dim, matched_column="m").collect())
+        assert got == [(1, "淬火", True), (2, None, False), (3, None, False), (4, None, False)]

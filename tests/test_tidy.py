@@ -27,3 +27,15 @@ from quench.plans import tidy
 def test_tidy_queries_match_sql(spark, query, sql, sf):
     d = sf_dir(sf)
     assert_same(query(spark, d), sql, d)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_tidy_without_broadcast_matches_sql(spark, sf):
+    d = sf_dir(sf)
+    lookups = tidy.load_lookups(spark, d)
+    current = tidy.current_versions(tidy.load_specimens(spark, d))
+    dims = tidy.specimen_dimensions(lookups, current.columns, broadcast_max_bytes=None)
+    assert not any(dim.broadcast for dim in dims)
+    enriched = tidy.enrich_specimens(current, lookups, dims)
+    got = tidy.split_by_target(enriched, tidy.SPECIMEN_TARGETS).select(*tidy.TIDY_COLUMNS)
+    assert_same(got, tidy.TIDY_BY_TARGET_SQL, d)
