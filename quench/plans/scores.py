@@ -212,3 +212,9 @@ SELECT report_id, s.target AS target,
   list_avg(list_filter(s.train, lambda x: x IS NOT NULL)) AS mean_train_r2,
   list_avg(list_filter(s.test, lambda x: x IS NOT NULL)) AS mean_test_r2
 FROM s"""
+
+EXPERIMENT_REPORT_SQL = f"""WITH cs AS ({COLLECT_SCORES_SQL}), {_DISTINCT_REPORTS}
+SELECT cs.report_id, any_value(rep.layers) AS layers, any_value(rep.epoch_num) AS epoch_num,
+  any_value(rep.optimizer) AS optimizer, any_value(rep.lr) AS lr, any_value(rep.loss_type) AS loss_type,
+  list({{'target': cs.target, 'train': cs.train, 'test': cs.test}} ORDER BY cs.target) AS scores
+FROM cs LEFT JOIN rep USING (report_id) GROUP BY cs.report_id"""

@@ -15,6 +15,7 @@ from quench.plans import scores as s
         (s.dead_fit_report, s.DEAD_FIT_REPORT_SQL),
         (s.score_series, s.SCORE_SERIES_SQL),
         (s.score_summary, s.SCORE_SUMMARY_SQL),
+        (s.experiment_report, s.EXPERIMENT_REPORT_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
