@@ -123,3 +123,21 @@ def repeated_keys(raw: DataFrame, lookup: str, header_key: str = HEADER_KEY) ->
             "values_differ",
         )
     )
+
+
+def repeated_key_entries(raw: DataFrame, lookup: str, header_key: str = HEADER_KEY) -> DataFrame:
+    """Every stored row of a key that occurs more than once: ``(lookup, lookup_key, entry_no, wins)``.
+
+    Repeated keys are found by a partially aggregated count, then their rows are taken back
+    by a semi join, so no key's rows are ever collected into one list.
+    """
+    rows = raw.where(F.col("lookup_key") != header_key)
+    repeated = rows.groupBy("lookup_key").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("entry_no").alias("_winner")
+    ).where(F.col("_n") > 1)
+    return rows.join(repeated, "lookup_key").select(
+        F.lit(lookup).alias("lookup"),
+        "lookup_key",
+        "entry_no",
+        (F.col("entry_no") == F.col("_winner")).alias("wins"),
+    )

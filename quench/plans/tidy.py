@@ -8,6 +8,8 @@ shuffle) -> presence filter. Every specimen row is enriched once, however many t
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,13 @@ from quench.functions.keys import composite_key
 from quench.operators.enrich import Dimension, attach_lookup, dimension, join_dimension
 from quench.operators.indexing import dense_index
 from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES
-from quench.operators.lookups import header_names, long_attributes, lookup_entries, repeated_keys
+from quench.operators.lookups import (
+    header_names,
+    long_attributes,
+    lookup_entries,
+    repeated_key_entries,
+    repeated_keys,
+)
 from quench.operators.reshape import split_by_target
 from quench.operators.versions import current_versions
 from quench.schema import (
@@ -31,6 +39,8 @@ from quench.schema import (
 )
 from quench.session import read_table
 
+log = logging.getLogger(__name__)
+
 LOOKUP_ATTRIBUTES = CHEMISTRY_COLUMNS + MICROSTRUCTURE_COLUMNS + HEAT_TREATMENT_COLUMNS
 TIDY_COLUMNS = [
     "specimen_id",
@@ -176,7 +186,14 @@ def composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All three lookups as one long dimension table of named attribute values."""
+    """All three lookups as one long dimension table of named attribute values.
+
+    Keys stored more than once are reported (see :func:`repeated_lookup_entries`); only the
+    highest entry_no of each key is loaded.
+    """
+    n_repeated = repeated_lookup_entries(spark, data_dir).select("lookup", "lookup_key").distinct().count()
+    if n_repeated:
+        log.warning("%d lookup keys are stored more than once; the highest entry_no of each is loaded", n_repeated)
     parts = [long_attributes(read_table(spark, data_dir, name), name) for name in LOOKUP_ORDER]
     out = parts[0]
     for p in parts[1:]:
@@ -184,6 +201,15 @@ def load_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def repeated_lookup_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row of a repeated lookup key, with its entry_no and whether it wins."""
+    parts = [repeated_key_entries(read_table(spark, data_dir, name), name) for name in LOOKUP_ORDER]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def lookup_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup keys stored more than once, with the winning entry and whether copies differ."""
     parts = [repeated_keys(read_table(spark, data_dir, name), name) for name in LOOKUP_ORDER]

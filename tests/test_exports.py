@@ -87,3 +87,36 @@ def test_repeated_row_no_in_a_training_file_is_an_error(spark, scratch_dir):
     features_path, targets_path = exports.write_training_files(prepared.union(prepared.limit(1)), path)
     with pytest.raises(ValueError):
         exports.read_training_pair(spark, features_path, targets_path).collect()
+
+
+def test_quarantine_table_holds_whole_bad_rows(spark, scratch_dir):
+    d = sf_dir("odd")
+    sheet = prepare.load_sheet(spark, d)
+    path = os.path.join(scratch_dir, "quarantine")
+    prepare.write_quarantine(sheet, path)
+    back = spark.read.parquet(path)
+    bad = {r.row_no for r in prepare.bad_cells(sheet).collect()}
+    assert {r.row_no for r in back.collect()} == bad and back.columns == sheet.columns
+    good = {r.row_no for r in prepare.readable_rows(sheet).collect()}
+    assert not (good & bad) and len(good) + len(bad) == sheet.count()
+
+
+def test_tidy_all_single_gbk_table(spark, scratch_dir):
+    d = sf_dir("sf0.001")
+    t = tidy.tidy_all(spark, d)
+    path = os.path.join(scratch_dir, "all")
+    exports.write_single_table(t, path)
+    assert read_csv_header(spark, path, "GBK") == t.columns
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in t.schema.fields)
+    back = exports.read_csv(spark, path, schema, "GBK")
+    assert back.count() == t.count()
+
+
+def test_report_json_keeps_chinese_text(spark, scratch_dir):
+    from quench.plans import scores
+
+    d = sf_dir("sf0.001")
+    path = os.path.join(scratch_dir, "report")
+    scores.experiment_report(spark, d, path)
+    text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in os.listdir(path) if f.endswith(".json"))
+    assert "屈服强度" in text and "\\u" not in text

@@ -39,3 +39,15 @@ def test_tidy_without_broadcast_matches_sql(spark, sf):
     enriched = tidy.enrich_specimens(current, lookups, dims)
     got = tidy.split_by_target(enriched, tidy.SPECIMEN_TARGETS).select(*tidy.TIDY_COLUMNS)
     assert_same(got, tidy.TIDY_BY_TARGET_SQL, d)
+
+
+def test_repeated_lookup_entries_match_the_repeated_keys(spark):
+    d = sf_dir("odd")
+    entries = tidy.repeated_lookup_entries(spark, d).toPandas()
+    keys = tidy.lookup_repeated_keys(spark, d).toPandas()
+    counts = entries.groupby(["lookup", "lookup_key"]).size()
+    assert len(counts) == len(keys)
+    for r in keys.itertuples():
+        assert counts[(r.lookup, r.lookup_key)] == r.n_rows
+        winners = entries[(entries.lookup == r.lookup) & (entries.lookup_key == r.lookup_key) & entries.wins]
+        assert list(winners.entry_no) == [r.winning_entry_no]
