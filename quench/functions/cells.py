@@ -57,3 +57,10 @@ def nan_to_null(c: str | Column) -> Column:
 def is_zero(c: str | Column) -> Column:
     """0.0 and -0.0 alike (NaN and NULL are not zero)."""
     return col_of(c) == F.lit(0.0)
+
+
+def to_double(c: str | Column, strict: bool = True) -> Column:
+    """Text to double. ``strict`` casts under ANSI rules, so unreadable text fails the job;
+    otherwise unreadable text gives NULL."""
+    c = col_of(c)
+    return c.cast("double") if strict else c.try_cast("double")

@@ -29,8 +29,8 @@ def target_filter(y: str | Column = "y", drop: str = "missing") -> Column:
     """Row filter for a target value.
 
     ``drop="missing"`` keeps every value but NULL and NaN (0 stays). ``drop="falsy"`` keeps
-    every value but NULL and 0 (0.0 and -0.0 alike), so NaN stays: the literal truth test of
-    the laboratory's original tidy script.
+    every value but NULL and 0 (0.0 and -0.0 alike), so NaN stays: a plain truthiness test of
+    the value.
     """
     y = F.col(y) if isinstance(y, str) else y
     if drop == "missing":

@@ -105,7 +105,7 @@ def specimen_targets_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return present_values(current, ids=ids).select("specimen_id", "target", "y", "grade", "heat_no", "treatment_no")
 
 
-# Reference SQL (DuckDB) over tables registered under their names, stating each query's result.
+# Each query's result stated independently as DuckDB SQL over the tables registered under their names (used by the tests).
 _CURRENT = """cur AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY specimen_id ORDER BY recorded_at DESC) AS rn_

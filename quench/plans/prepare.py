@@ -240,7 +240,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets_long(wide, SHEET_TARGETS, ids=["row_no", "features"]).select("row_no", "target", "features", "y")
 
 
-# Reference SQL (DuckDB) over tables registered under their names, stating each query's result.
+# Each query's result stated independently as DuckDB SQL over the tables registered under their names (used by the tests).
 _PLAIN = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
 _TEXT_COLUMNS = ", ".join(SHEET_TEXT_COLUMNS)
 

@@ -156,7 +156,7 @@ def score_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over tables registered under their names, stating each query's result.
+# Each query's result stated independently as DuckDB SQL over the tables registered under their names (used by the tests).
 _PAIRS = """pairs AS (
   SELECT * FROM holdout_predictions
   WHERE y IS NOT NULL AND NOT isnan(y) AND prediction IS NOT NULL AND NOT isnan(prediction))"""

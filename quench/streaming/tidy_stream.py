@@ -118,7 +118,7 @@ def merge_specimen_versions(spark: SparkSession, data_dir: str, root: str | None
     return table.current().drop("bucket")
 
 
-# Reference SQL (DuckDB) over tables registered under their names, stating each query's result.
+# Each query's result stated independently as DuckDB SQL over the tables registered under their names (used by the tests).
 MERGE_SPECIMEN_VERSIONS_SQL = """WITH c AS (
   SELECT *, row_number() OVER (PARTITION BY specimen_id ORDER BY recorded_at DESC) AS rn_ FROM specimens),
 n AS (SELECT specimen_id, count(DISTINCT recorded_at) AS n_versions, count(*) AS n_copies FROM specimens GROUP BY 1)

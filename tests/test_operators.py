@@ -109,3 +109,17 @@ def test_shuffled_lookup_join_keeps_null_keys(spark, scratch_dir):
         assert dim.broadcast == (bound is not None)
         got = sorted((r.id, r.steps, r.m) for r in join_dimension(facts, dim, matched_column="m").collect())
         assert got == [(1, "淬火", True), (2, None, False), (3, None, False), (4, None, False)]
+
+
+def test_strict_and_lenient_double_cast(spark):
+    import pytest
+
+    from quench.functions.cells import clean_cell, to_double
+
+    df = spark.createDataFrame([(None,), ("-",), ("-1.5",), ("2",)], "c string")
+    got = [r.x for r in df.select(to_double(clean_cell("c")).alias("x")).collect()]
+    assert got == [0.0, 0.0, -1.5, 2.0]
+    bad = spark.createDataFrame([("0.2%",)], "c string")
+    assert [r.x for r in bad.select(to_double("c", strict=False).alias("x")).collect()] == [None]
+    with pytest.raises(Exception):
+        bad.select(to_double("c").alias("x")).collect()
