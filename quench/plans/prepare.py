@@ -108,14 +108,17 @@ def write_quarantine(sheet: DataFrame, path: str) -> None:
 # ---------------------------------------------------------------- features and targets
 
 
-def sheet_features(sheet: DataFrame, lenient: bool = False) -> DataFrame:
+def sheet_features(sheet: DataFrame, lenient: bool = False, missing_targets: str = "zero") -> DataFrame:
     """Raw sheet to ``row_no``, 11 element amounts, 5 category codes and 4 targets.
 
     Missing numbers are 0; with ``lenient`` an unreadable number is NULL and unreadable
     tokens are skipped, otherwise unreadable rows are left out. A packed token named like an
     element overrides that column (the last repeat wins); Cu and Al named by no token are
-    NULL, and both are 0 when the packed field itself is missing or '0'.
+    NULL, and both are 0 when the packed field itself is missing or '0'. A missing target
+    is 0 (``missing_targets="zero"``) or stays NULL (``"null"``).
     """
+    if missing_targets not in ("zero", "null"):
+        raise ValueError(f"missing_targets must be 'zero' or 'null', not {missing_targets!r}")
     # The dictionary is read once per category column: materialize it once.
     dictionary = cut_lineage(build_dictionary(sheet, CATEGORY_COLUMNS))
     rows = with_tokens(sheet)
@@ -133,7 +136,10 @@ def sheet_features(sheet: DataFrame, lenient: bool = False) -> DataFrame:
             value = F.when(no_other, base).otherwise(F.coalesce(from_token, base))
         cols.append(value.alias(e))
     cols += [F.col(c) for c in CATEGORY_COLUMNS]
-    cols += [number_or_zero(t).alias(t) for t in SHEET_TARGETS]
+    if missing_targets == "zero":
+        cols += [number_or_zero(t).alias(t) for t in SHEET_TARGETS]
+    else:
+        cols += [F.when(~is_missing_cell(t), number_or_zero(t)).alias(t) for t in SHEET_TARGETS]
     parsed = rows.select(*cols)
     coded = apply_codes(parsed, dictionary, CATEGORY_COLUMNS)
     return coded.select(*PREPARED_COLUMNS)

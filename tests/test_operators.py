@@ -123,3 +123,14 @@ def test_strict_and_lenient_double_cast(spark):
     assert [r.x for r in bad.select(to_double("c", strict=False).alias("x")).collect()] == [None]
     with pytest.raises(Exception):
         bad.select(to_double("c").alias("x")).collect()
+
+
+def test_missing_targets_can_stay_null(spark):
+    cells = {c: None for c in SHEET_TEXT_COLUMNS}
+    rows = [(1, *[dict(cells, yield_strength="-", tensile_strength="500")[c] for c in SHEET_TEXT_COLUMNS])]
+    schema = "row_no long, " + ", ".join(f"`{c}` string" for c in SHEET_TEXT_COLUMNS)
+    sheet = spark.createDataFrame(rows, schema)
+    zero = sheet_features(sheet).collect()[0]
+    null = sheet_features(sheet, missing_targets="null").collect()[0]
+    assert (zero.yield_strength, zero.tensile_strength) == (0.0, 500.0)
+    assert (null.yield_strength, null.tensile_strength) == (None, 500.0)
