@@ -7,28 +7,31 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+CHECKPOINT_SUBDIR = "_quench_checkpoints"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It comes from ``spark.checkpoint.dir``, which a cluster sets to storage every executor
-    can reach. The library never invents a machine-local fallback: without the setting,
-    jobs that need to cut lineage fail loudly.
+    It comes from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory),
+    which a cluster sets to storage every executor can reach. Without either, a folder under
+    ``spark.sql.warehouse.dir`` is used: Spark writes its own tables there, so it is shared
+    storage wherever tables are shared.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = value.get() if value.isDefined() else None
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        value = f"{warehouse.rstrip('/')}/{CHECKPOINT_SUBDIR}"
     return value.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point the SparkContext's checkpoint directory at ``spark.checkpoint.dir``."""
     folder = checkpoint_dir(spark)
-    jsc = spark.sparkContext._jsc.sc()
-    current = jsc.getCheckpointDir()
-    if not current.isDefined():
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(folder)
     return folder
 
