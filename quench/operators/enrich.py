@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quench.functions.keys import composite_key
-from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, is_small
-from quench.operators.lookups import attribute_table, header_names
+from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES
+from quench.operators.lookups import LookupProfile, attribute_table, lookup_profiles
 from quench.schema import LOOKUP_KEYS, LOOKUP_ORDER, NUMERIC_LOOKUPS
 
 
@@ -38,20 +38,28 @@ def dimension(
     names: list[str] | None = None,
     numeric: bool = False,
     broadcast_max_bytes: int | None = DEFAULT_BROADCAST_MAX_BYTES,
+    profile: LookupProfile | None = None,
 ) -> Dimension:
-    """Build a lookup's dimension once: deduplicated, widened, measured and marked for broadcast if small.
-
-    Attribute names clashing with an existing fact column are prefixed with the lookup's name.
+    """Build a lookup's dimension once: deduplicated, widened, and marked for broadcast if small.
+
+    ``profile`` (from :func:`~quench.operators.lookups.lookup_profiles`, which profiles several
+    lookups in one scan) gives the header names and the size bound; without it the lookup is
+    profiled on its own. Explicit ``names`` override the header's. The dimension is broadcast
+    only when its proven size bound is at most ``broadcast_max_bytes``; otherwise the join
+    shuffles. Attribute names clashing with an existing fact column are prefixed with the
+    lookup's name.
     """
+    if profile is None:
+        profile = lookup_profiles({lookup: raw_lookup})[lookup]
     if names is None:
-        names = header_names(raw_lookup)
+        names = profile.names
     existing = {c.lower() for c in existing_columns}
     out_names = [f"{lookup}_{n}" if n.lower() in existing else n for n in names]
     key_alias = f"_{lookup}_key"
     dim = attribute_table(raw_lookup, names=names, numeric=numeric, key_alias=key_alias)
     dim = dim.select(key_alias, *[F.col(f"`{n}`").alias(o) for n, o in zip(names, out_names)])
     dim = dim.withColumn(f"_{lookup}_found", F.lit(True))
-    small = is_small(dim, broadcast_max_bytes)
+    small = broadcast_max_bytes is not None and 0 < broadcast_max_bytes and profile.size_bound <= broadcast_max_bytes
     return Dimension(lookup, key_columns, F.broadcast(dim) if small else dim, key_alias, out_names, small)
 
 
@@ -84,12 +92,13 @@ def attach_lookup(
     numeric: bool = False,
     matched_column: str | None = None,
     broadcast_max_bytes: int | None = DEFAULT_BROADCAST_MAX_BYTES,
+    profile: LookupProfile | None = None,
 ) -> DataFrame:
     """Left-join one lookup's attributes onto ``facts`` by the '-' joined key of ``key_columns``.
 
     ``matched_column``, when given, names a boolean telling whether an entry was found.
     """
-    dim = dimension(raw_lookup, lookup, key_columns, facts.columns, names, numeric, broadcast_max_bytes)
+    dim = dimension(raw_lookup, lookup, key_columns, facts.columns, names, numeric, broadcast_max_bytes, profile)
     return join_dimension(facts, dim, matched_column)
 
 
@@ -108,10 +117,10 @@ def enrich_available(
     with grade and treatment only heat treatment; otherwise the rows pass unchanged.
     """
     present = set(facts.columns)
+    applicable = [n for n in order if n in lookups and set(keys[n]) <= present]
+    profiles = lookup_profiles({n: lookups[n] for n in applicable})
     out = facts
-    for lookup in order:
-        if lookup not in lookups or not set(keys[lookup]) <= present:
-            continue
+    for lookup in applicable:
         out = attach_lookup(
             out,
             lookups[lookup],
@@ -120,5 +129,6 @@ def enrich_available(
             names=(names or {}).get(lookup),
             numeric=lookup in numeric,
             broadcast_max_bytes=broadcast_max_bytes,
+            profile=profiles[lookup],
         )
     return out

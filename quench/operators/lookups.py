@@ -7,6 +7,8 @@ counts, and a NULL or empty list there means the key has no entry.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,65 @@ def header_names(raw: DataFrame, header_key: str = HEADER_KEY) -> list[str]:
     return list(row["values"])
 
 
+@dataclass
+class LookupProfile:
+    """What a lookup's join plan needs to know before it is built: its attribute names and size."""
+
+    names: list[str]
+    rows: int
+    size_bound: int
+
+
+# Bytes per dimension row beyond its fields: the null bitset, the hash map's entry header,
+# its pointer slots (at half load) and the separate key row's header.
+ROW_OVERHEAD_BYTES = 64
+
+
+def lookup_profiles(raws: dict[str, DataFrame], header_key: str = HEADER_KEY) -> dict[str, LookupProfile]:
+    """Header names and a size bound of each lookup, from one partially aggregated scan of all of them.
+
+    ``size_bound`` bounds the lookup's dimension (one row per key, attributes widened, plus a
+    key and a found flag) as a broadcast hash relation holds it: per row a fixed overhead and
+    an 8-byte slot per field, and every variable-length byte rounded up to 8, the key counted
+    twice (it is stored as its own row too). It is summed over all stored rows, a superset of
+    the kept ones, so it never underestimates. Only one row per lookup reaches the driver.
+    """
+    if not raws:
+        return {}
+    parts = [
+        raw.select(F.lit(name).alias("_lookup"), "lookup_key", "entry_no", "values") for name, raw in raws.items()
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    is_header = F.col("lookup_key") == header_key
+    value_bytes = F.aggregate(
+        F.coalesce(F.col("values"), F.array().cast("array<string>")),
+        F.lit(0).cast("long"),
+        lambda acc, v: acc + F.coalesce(F.octet_length(v), F.lit(0)) + 8,
+    )
+    var_bytes = 2 * (F.octet_length("lookup_key") + 8) + value_bytes
+    stats = (
+        rows.groupBy("_lookup")
+        .agg(
+            F.max(F.when(is_header, F.struct("entry_no", "values"))).alias("header"),
+            F.sum(F.when(~is_header, var_bytes)).alias("var_bytes"),
+            F.count(F.when(~is_header, F.lit(1))).alias("rows"),
+        )
+        .collect()
+    )
+    found = {r["_lookup"]: r for r in stats}
+    out = {}
+    for name in raws:
+        r = found.get(name)
+        header = r["header"] if r is not None else None
+        names = list(header["values"]) if header is not None and header["values"] is not None else []
+        n = int(r["rows"]) if r is not None else 0
+        var = int(r["var_bytes"] or 0) if r is not None else 0
+        out[name] = LookupProfile(names, n, n * (ROW_OVERHEAD_BYTES + 8 * (len(names) + 2)) + var)
+    return out
+
+
 def winning_rows(raw: DataFrame, header_key: str = HEADER_KEY) -> DataFrame:
     """Per key (header excluded) the row with the highest entry_no, with ``n_rows`` and ``empty``.
 

@@ -22,6 +22,7 @@ from quench.operators.lookups import (
     header_names,
     long_attributes,
     lookup_entries,
+    lookup_profiles,
     repeated_key_entries,
     repeated_keys,
 )
@@ -69,7 +70,11 @@ def specimen_dimensions(
     existing_columns: list[str] = SPECIMEN_COLUMNS,
     broadcast_max_bytes: int | None = DEFAULT_BROADCAST_MAX_BYTES,
 ) -> list[Dimension]:
-    """The three lookups as dimensions, built and measured once: chemistry as numbers, the rest as text."""
+    """The three lookups as dimensions: chemistry as numbers, the rest as text.
+
+    All three are profiled (header names, size bound) in one scan before their plans are built.
+    """
+    profiles = lookup_profiles({name: lookups[name] for name in LOOKUP_ORDER})
     return [
         dimension(
             lookups[name],
@@ -78,6 +83,7 @@ def specimen_dimensions(
             existing_columns,
             numeric=name in NUMERIC_LOOKUPS,
             broadcast_max_bytes=broadcast_max_bytes,
+            profile=profiles[name],
         )
         for name in LOOKUP_ORDER
     ]
@@ -228,10 +234,18 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     current = current_versions(load_specimens(spark, data_dir)).select(
         "specimen_id", "grade", "heat_no", "treatment_no"
     )
+    lookups = load_lookups(spark, data_dir)
+    profiles = lookup_profiles(lookups)
     out = current
     for name in LOOKUP_ORDER:
         out = attach_lookup(
-            out, read_table(spark, data_dir, name), name, LOOKUP_KEYS[name], names=[], matched_column=f"{name}_matched"
+            out,
+            lookups[name],
+            name,
+            LOOKUP_KEYS[name],
+            names=[],
+            matched_column=f"{name}_matched",
+            profile=profiles[name],
         )
     aggs = [F.count(F.lit(1)).alias("n_specimens")]
     for name in LOOKUP_ORDER:

@@ -7,7 +7,7 @@ from quench.functions.keys import composite_key
 from quench.functions.scaling import above_threshold, clip, linear_scale, log_scale, z_score
 from quench.operators.encode import apply_codes, category_dictionary
 from quench.operators.enrich import enrich_available
-from quench.operators.lookups import attribute_table, lookup_entries
+from quench.operators.lookups import attribute_table, header_names, lookup_entries, lookup_profiles
 from quench.operators.reshape import split_by_target, union_by_name
 from quench.plans.prepare import sheet_features
 from quench.schema import SHEET_TEXT_COLUMNS
@@ -47,6 +47,29 @@ def test_enrich_available_chooses_lookups_by_columns(spark, scratch_dir):
     assert enrich_available(no_grade, lookups).columns == ["heat_no"]
 
 
+def test_lookup_profiles_in_one_scan(spark):
+    schema = "lookup_key string, entry_no long, values array<string>"
+    chem = spark.createDataFrame(
+        [
+            ("column_names", 1, ["C"]),
+            ("column_names", 9, ["C", "Mn"]),
+            ("45-7", 2, ["0.45", "0.6"]),
+            ("45-7", 3, ["0.46", None]),
+            ("45-8", 4, []),
+            ("45-9", 5, None),
+        ],
+        schema,
+    )
+    empty = spark.createDataFrame([], schema)
+    profiles = lookup_profiles({"chemistry": chem, "heat_treatment": empty})
+    assert profiles["chemistry"].names == header_names(chem) == ["C", "Mn"]
+    assert profiles["chemistry"].rows == 4
+    assert profiles["heat_treatment"].names == [] and profiles["heat_treatment"].rows == 0
+    kept = attribute_table(chem, names=["C", "Mn"]).collect()
+    variable = sum(len(r.lookup_key) + sum(len(v or "") for v in (r.C, r.Mn)) for r in kept)
+    assert profiles["chemistry"].size_bound >= variable + 8 * 4 * len(kept)
+
+
 def test_scalings_by_hand(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (None,)], "x double")
     stats = df.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.avg("x").alias("m"), F.stddev_samp("x").alias("s"))
