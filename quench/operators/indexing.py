@@ -3,7 +3,7 @@
 ``row_number()`` over an unpartitioned (or coarsely partitioned) window sorts every row in a
 single task. Instead the order column is cut into range buckets at approximate quantiles, each
 bucket is numbered by its own window, and each bucket's rows are offset by the counts of
-the buckets before it (a table of one row per group and bucket, broadcast back).
+the buckets before it (a table of one row per group and bucket, joined back).
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quench.operators.joins import broadcast_if_small
 from quench.session import cut_lineage
 
 
@@ -64,8 +63,11 @@ def dense_index(
     offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*keys).orderBy(order_by, *(tiebreak or []))
     numbered = bucketed.withColumn("_rn", F.row_number().over(within))
+    # The window leaves ``numbered`` hash-partitioned and sorted on ``keys``, so this join
+    # moves only the offsets (one row per group and bucket); adaptive execution turns it
+    # into a broadcast when their measured shuffle output is small.
     return (
-        numbered.join(broadcast_if_small(offsets), keys)
+        numbered.join(offsets, keys)
         .withColumn(index_col, (F.col("_offset") + F.col("_rn") - 1).cast("long"))
         .drop("_bucket", "_rn", "_offset")
     )

@@ -293,10 +293,16 @@ def step_parts(step):
 
 
 def index_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written index of each per-target table: 0, 1, ... in ascending specimen_id order."""
-    tidy = tidy_by_target(spark, data_dir).select("target", "specimen_id")
+    """The written index of each per-target table: 0, 1, ... in ascending specimen_id order.
+
+    Enrichment is a chain of many-to-one left joins and never adds or drops a row, so the
+    rows of each per-target table are those of the unenriched split; the index is computed
+    from it without joining the lookups.
+    """
+    current = current_versions(load_specimens(spark, data_dir))
+    rows = split_by_target(current.select("specimen_id", *SPECIMEN_TARGETS), SPECIMEN_TARGETS, drop="missing")
     # dense_index materializes this two-column projection once before numbering it.
-    return dense_index(tidy, order_by="specimen_id", partition_by="target", index_col="row_index").select(
+    return dense_index(rows.select("target", "specimen_id"), order_by="specimen_id", partition_by="target", index_col="row_index").select(
         "target", "specimen_id", "row_index"
     )
 
