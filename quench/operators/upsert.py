@@ -84,19 +84,19 @@ class VersionedTable:
             .agg(F.count(F.lit(1)).cast("long").alias("copies"))
             .withColumn("batch_id", F.lit(str(batch_id)))
         )
+        latest_new = current_versions(b, k, v)
+        if not _exists(self.spark, self.log_path) and not _exists(self.spark, self.current_path):
+            return self._create(log_new, latest_new)
         touched = sorted(r["bucket"] for r in log_new.select("bucket").distinct().collect())
         if not touched:
             return []
-        latest_new = current_versions(b, k, v)
 
         old_log = self._read(self.log_path, touched)
         log = log_new
         if old_log is not None:
             kept = old_log.join(log_new.select(k, v, "batch_id"), [k, v, "batch_id"], "left_anti")
             log = kept.unionByName(log_new)
-        counts = log.groupBy(k).agg(
-            F.countDistinct(v).cast("int").alias("n_versions"), F.sum("copies").cast("int").alias("n_copies")
-        )
+        counts = _version_counts(log, k, v)
         old_cur = self._read(self.current_path, touched)
         latest = latest_new
         if old_cur is not None:
@@ -110,6 +110,25 @@ class VersionedTable:
             replace_buckets(self.spark.read.parquet(f"{stage}/{name}"), path)
         return touched
 
+    def _create(self, log_new: DataFrame, latest_new: DataFrame) -> list[int]:
+        """First merge into an empty table: nothing is read back, so both tables are written in place.
+
+        The log is written first; the version counts and the touched buckets are then read
+        from it rather than aggregated from the batch again.
+        """
+        k, v = self.key, self.version
+        _write_buckets(log_new, self.log_path, "overwrite")
+        log = self.spark.read.parquet(self.log_path)
+        _write_buckets(latest_new.join(_version_counts(log, k, v), k), self.current_path, "overwrite")
+        return sorted(r["bucket"] for r in log.select("bucket").distinct().collect())
+
+
+def _version_counts(log: DataFrame, k: str, v: str) -> DataFrame:
+    """Per key: distinct versions and stored copies, from the log's per-version copy counts."""
+    return log.groupBy(k).agg(
+        F.countDistinct(v).cast("int").alias("n_versions"), F.sum("copies").cast("int").alias("n_copies")
+    )
+
 
 def _write_buckets(df: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
     """Write ``df`` partitioned by bucket, rows of a bucket gathered into few writer tasks.
