@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quench.functions.scaling import linear_scale, log_scale
 from quench.operators.folds import assign_folds, seeded_positions, split_rows
-from quench.plans.prepare import load_sheet, prepared_table, sheet_features
+from quench.plans.prepare import load_sheet, prepared_row_numbers, sheet_features
 from quench.schema import CATEGORY_COLUMNS
 from quench.session import cut_lineage
 
@@ -22,19 +22,15 @@ DEFAULT_SEED = 1
 FOLD_SAFE_ELEMENTS = ["C", "Cu", "Al"]
 
 
-def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared_table(load_sheet(spark, data_dir))
-
-
 def seeded_shuffle(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A repeatable permutation of the prepared rows: ``(row_no, position)``."""
-    rows = prepared_rows(spark, data_dir).select("row_no")
+    rows = prepared_row_numbers(load_sheet(spark, data_dir))
     return seeded_positions(rows, "row_no", seed).select("row_no", F.col("position").cast("long"))
 
 
 def kfold_assign(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each prepared row's fold in 1..k, near-equal sizes, repeatable for a seed."""
-    rows = prepared_rows(spark, data_dir).select("row_no")
+    rows = prepared_row_numbers(load_sheet(spark, data_dir))
     return assign_folds(rows, "row_no", k, seed).select("row_no", "fold")
 
 

@@ -155,6 +155,16 @@ def prepared_table(sheet: DataFrame) -> DataFrame:
     return normalize_table(features, CATEGORY_COLUMNS, FEATURE_ELEMENTS).select(*PREPARED_COLUMNS)
 
 
+def prepared_row_numbers(sheet: DataFrame) -> DataFrame:
+    """``row_no`` of every row the prepared table holds: exactly the readable rows.
+
+    Category codes arrive by many-to-one left joins and scaling is a projection, so neither
+    adds nor drops a row. Jobs that need only the rows (orders, folds) start here instead of
+    encoding and scaling the sheet.
+    """
+    return readable_rows(sheet).select("row_no")
+
+
 def feature_array(columns: list[str] = FEATURE_COLUMNS):
     return F.array(*[F.col(c).cast("double") for c in columns])
 
