@@ -186,6 +186,22 @@ def repeated_keys(raw: DataFrame, lookup: str, header_key: str = HEADER_KEY) ->
     )
 
 
+def count_repeated_keys(raws: dict[str, DataFrame], header_key: str = HEADER_KEY) -> int:
+    """How many keys, over all the given lookups, are stored more than once (header excluded).
+
+    One partially aggregated count per (lookup, key) over a union of the key columns; only
+    the total reaches the driver.
+    """
+    if not raws:
+        return 0
+    parts = [raw.select(F.lit(name).alias("_lookup"), "lookup_key") for name, raw in raws.items()]
+    keys = parts[0]
+    for p in parts[1:]:
+        keys = keys.unionByName(p)
+    per_key = keys.where(F.col("lookup_key") != header_key).groupBy("_lookup", "lookup_key").count()
+    return per_key.where(F.col("count") > 1).count()
+
+
 def repeated_key_entries(raw: DataFrame, lookup: str, header_key: str = HEADER_KEY) -> DataFrame:
     """Every stored row of a key that occurs more than once: ``(lookup, lookup_key, entry_no, wins)``.
 

@@ -19,6 +19,7 @@ from quench.operators.enrich import Dimension, attach_lookup, dimension, join_di
 from quench.operators.indexing import dense_index
 from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES
 from quench.operators.lookups import (
+    count_repeated_keys,
     header_names,
     long_attributes,
     lookup_entries,
@@ -194,13 +195,15 @@ def composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three lookups as one long dimension table of named attribute values.
 
-    Keys stored more than once are reported (see :func:`repeated_lookup_entries`); only the
+    The number of keys stored more than once is logged (:func:`repeated_lookup_entries` lists
+    their rows); only the
     highest entry_no of each key is loaded.
     """
-    n_repeated = repeated_lookup_entries(spark, data_dir).select("lookup", "lookup_key").distinct().count()
+    lookups = load_lookups(spark, data_dir)
+    n_repeated = count_repeated_keys(lookups)
     if n_repeated:
         log.warning("%d lookup keys are stored more than once; the highest entry_no of each is loaded", n_repeated)
-    parts = [long_attributes(read_table(spark, data_dir, name), name) for name in LOOKUP_ORDER]
+    parts = [long_attributes(lookups[name], name) for name in LOOKUP_ORDER]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
