@@ -196,8 +196,7 @@ def load_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three lookups as one long dimension table of named attribute values.
 
     The number of keys stored more than once is logged (:func:`repeated_lookup_entries` lists
-    their rows); only the
-    highest entry_no of each key is loaded.
+    their rows); only the highest entry_no of each key is loaded.
     """
     lookups = load_lookups(spark, data_dir)
     n_repeated = count_repeated_keys(lookups)
