@@ -7,6 +7,11 @@ the key:
   of distinct versions and of stored copies seen for the key;
 - ``log``: one row per key, version and merged batch, with the batch's copy count.
 
+The bucket count is fixed when the table is created and stored beside it (``buckets``): a
+given count, or one sized from the first batch so a bucket holds about
+``DEFAULT_ROWS_PER_BUCKET`` rows. A stream whose first micro-batch is small should name a
+count sized for the table it will grow into.
+
 A merge reads only the buckets its batch touches (partition pruning), recomputes them,
 stages the result in a fresh folder and swaps those buckets in with a dynamic partition
 overwrite; other buckets are not rewritten. Merging the same batch id again replaces its
@@ -16,6 +21,7 @@ and an earlier one never replaces a later one, so batches may arrive in any orde
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +29,19 @@ from pyspark.sql import functions as F
 
 from quench.operators.versions import current_versions
 
+# Fewest buckets of a table; more are taken when the first batch is large.
 DEFAULT_BUCKETS = 64
+MAX_BUCKETS = 16384
+DEFAULT_ROWS_PER_BUCKET = 4_000_000
+
+
+def buckets_for_rows(rows: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
+    """The power of two of buckets, between DEFAULT_BUCKETS and MAX_BUCKETS, holding ``rows`` at about ``rows_per_bucket`` each."""
+    need = max(1, math.ceil(rows / max(1, rows_per_bucket)))
+    n = DEFAULT_BUCKETS
+    while n < need and n < MAX_BUCKETS:
+        n *= 2
+    return n
 
 
 def bucket_of(key: str | Column, n_buckets: int) -> Column:
@@ -47,13 +65,15 @@ class VersionedTable:
         root: str,
         key: str = "specimen_id",
         version: str = "recorded_at",
-        n_buckets: int = DEFAULT_BUCKETS,
+        n_buckets: int | None = None,
+        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.version = version
         self.n_buckets = n_buckets
+        self.rows_per_bucket = rows_per_bucket
 
     @property
     def current_path(self) -> str:
@@ -63,6 +83,29 @@ class VersionedTable:
     def log_path(self) -> str:
         return f"{self.root}/log"
 
+    @property
+    def buckets_path(self) -> str:
+        return f"{self.root}/buckets"
+
+    def _bucket_count(self, batch: DataFrame, fresh: bool) -> int:
+        """The table's stored bucket count; for a new table, the given or batch-sized one, stored."""
+        if _exists(self.spark, self.buckets_path):
+            stored = int(self.spark.read.json(self.buckets_path).first()["n_buckets"])
+            if self.n_buckets is not None and self.n_buckets != stored:
+                raise ValueError(f"the table at {self.root} has {stored} buckets, not {self.n_buckets}")
+            self.n_buckets = stored
+            return stored
+        if not fresh:
+            # A table written without a stored count uses the default one.
+            self.n_buckets = self.n_buckets or DEFAULT_BUCKETS
+            return self.n_buckets
+        if self.n_buckets is None:
+            self.n_buckets = buckets_for_rows(batch.count(), self.rows_per_bucket)
+        self.spark.createDataFrame([(self.n_buckets,)], "n_buckets int").coalesce(1).write.mode("overwrite").json(
+            self.buckets_path
+        )
+        return self.n_buckets
+
     def _read(self, path: str, buckets: list[int] | None) -> DataFrame | None:
         if not _exists(self.spark, path):
             return None
@@ -78,14 +121,15 @@ class VersionedTable:
     def merge(self, batch: DataFrame, batch_id: str) -> list[int]:
         """Upsert ``batch``; returns the buckets it touched."""
         k, v = self.key, self.version
-        b = batch.withColumn("bucket", bucket_of(k, self.n_buckets))
+        fresh = not _exists(self.spark, self.log_path) and not _exists(self.spark, self.current_path)
+        b = batch.withColumn("bucket", bucket_of(k, self._bucket_count(batch, fresh)))
         log_new = (
             b.groupBy("bucket", k, v)
             .agg(F.count(F.lit(1)).cast("long").alias("copies"))
             .withColumn("batch_id", F.lit(str(batch_id)))
         )
         latest_new = current_versions(b, k, v)
-        if not _exists(self.spark, self.log_path) and not _exists(self.spark, self.current_path):
+        if fresh:
             return self._create(log_new, latest_new)
         touched = sorted(r["bucket"] for r in log_new.select("bucket").distinct().collect())
         if not touched:

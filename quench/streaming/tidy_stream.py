@@ -18,7 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quench.operators.upsert import DEFAULT_BUCKETS, VersionedTable, replace_buckets
+from quench.operators.upsert import VersionedTable, replace_buckets
 from quench.plans.tidy import TIDY_BY_TARGET_SQL, enrich_specimens, load_lookups, specimen_dimensions
 from quench.operators.reshape import split_by_target
 from quench.schema import SPECIMEN_TARGETS
@@ -62,7 +62,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 class TidyStreamSink:
     """``foreachBatch`` target: upsert the batch, then rebuild the tidy rows of the touched buckets."""
 
-    def __init__(self, spark: SparkSession, root: str, lookups: dict[str, DataFrame], n_buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, lookups: dict[str, DataFrame], n_buckets: int | None = None):
         self.versions = VersionedTable(spark, f"{root}/versions", n_buckets=n_buckets)
         self.tidy_path = f"{root}/tidy"
         self.lookups = lookups
@@ -87,7 +87,7 @@ def run_tidy_stream(
     lookups: dict[str, DataFrame],
     root: str,
     max_files_per_trigger: int | None = None,
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Process every file available now (then stop) and return the tidy table as it stands."""
     sink = TidyStreamSink(spark, root, lookups, n_buckets)

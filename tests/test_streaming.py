@@ -5,7 +5,7 @@ from conftest import sf_dir
 from oracle import assert_same
 from pyspark.sql import functions as F
 
-from quench.operators.upsert import VersionedTable
+from quench.operators.upsert import DEFAULT_BUCKETS, MAX_BUCKETS, VersionedTable, buckets_for_rows
 from quench.plans.tidy import load_lookups
 from quench.streaming import tidy_stream as ts
 
@@ -29,6 +29,27 @@ def test_merge_in_batches_any_order_and_replays(spark, scratch_dir):
     assert_same(table.current().select(*cols), ts.MERGE_SPECIMEN_VERSIONS_SQL, d)
 
 
+def test_bucket_count_sized_from_first_batch_and_kept(spark, scratch_dir):
+    assert buckets_for_rows(0) == DEFAULT_BUCKETS
+    assert buckets_for_rows(100, rows_per_bucket=1) == 128
+    assert buckets_for_rows(10**12, rows_per_bucket=1) == MAX_BUCKETS
+    d = sf_dir("odd")
+    specimens = spark.read.parquet(f"{d}/specimens.parquet")
+    first, second = specimens.randomSplit([1.0, 1.0], seed=5)
+    root = os.path.join(scratch_dir, "v")
+    n_rows = first.count()
+    table = VersionedTable(spark, root, rows_per_bucket=max(1, n_rows // 100))
+    table.merge(first, "a")
+    assert table.n_buckets == buckets_for_rows(n_rows, max(1, n_rows // 100)) > DEFAULT_BUCKETS
+    reopened = VersionedTable(spark, root)
+    reopened.merge(second, "b")
+    assert reopened.n_buckets == table.n_buckets
+    cols = [c for c in reopened.current().columns if c != "bucket"]
+    assert_same(reopened.current().select(*cols), ts.MERGE_SPECIMEN_VERSIONS_SQL, d)
+    with pytest.raises(ValueError):
+        VersionedTable(spark, root, n_buckets=8).merge(second, "c")
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_stream_equals_batch_after_restart(spark, sf, scratch_dir):
     d = sf_dir(sf)
