@@ -90,7 +90,7 @@ class VersionedTable:
     def _bucket_count(self, batch: DataFrame, fresh: bool) -> int:
         """The table's stored bucket count; for a new table, the given or batch-sized one, stored."""
         if _exists(self.spark, self.buckets_path):
-            stored = int(self.spark.read.json(self.buckets_path).first()["n_buckets"])
+            stored = int(self.spark.read.parquet(self.buckets_path).first()["n_buckets"])
             if self.n_buckets is not None and self.n_buckets != stored:
                 raise ValueError(f"the table at {self.root} has {stored} buckets, not {self.n_buckets}")
             self.n_buckets = stored
@@ -101,7 +101,7 @@ class VersionedTable:
             return self.n_buckets
         if self.n_buckets is None:
             self.n_buckets = buckets_for_rows(batch.count(), self.rows_per_bucket)
-        self.spark.createDataFrame([(self.n_buckets,)], "n_buckets int").coalesce(1).write.mode("overwrite").json(
+        self.spark.createDataFrame([(self.n_buckets,)], "n_buckets int").coalesce(1).write.mode("overwrite").parquet(
             self.buckets_path
         )
         return self.n_buckets
