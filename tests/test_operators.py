@@ -7,7 +7,13 @@ from quench.functions.keys import composite_key
 from quench.functions.scaling import above_threshold, clip, linear_scale, log_scale, z_score
 from quench.operators.encode import apply_codes, category_dictionary
 from quench.operators.enrich import enrich_available
-from quench.operators.lookups import attribute_table, header_names, lookup_entries, lookup_profiles
+from quench.operators.lookups import (
+    attribute_table,
+    count_repeated_keys,
+    header_names,
+    lookup_entries,
+    lookup_profiles,
+)
 from quench.operators.reshape import split_by_target, union_by_name
 from quench.plans.prepare import sheet_features
 from quench.schema import SHEET_TEXT_COLUMNS
@@ -70,6 +76,18 @@ def test_lookup_profiles_in_one_scan(spark):
     assert profiles["chemistry"].size_bound >= variable + 8 * 4 * len(kept)
 
 
+def test_count_repeated_keys_per_lookup(spark):
+    schema = "lookup_key string, entry_no long, values array<string>"
+    chem = spark.createDataFrame(
+        [("column_names", 1, ["C"]), ("column_names", 2, ["C"]), ("45-7", 3, ["0.4"]), ("45-7", 4, None), ("45-8", 5, [])],
+        schema,
+    )
+    heat = spark.createDataFrame([("45-7", 1, ["a"]), ("45-7", 2, ["a"]), ("45-7", 3, ["b"]), ("40-1", 4, ["c"])], schema)
+    assert count_repeated_keys({"chemistry": chem, "heat_treatment": heat}) == 2
+    assert count_repeated_keys({"chemistry": chem}) == 1
+    assert count_repeated_keys({}) == 0
+
+
 def test_scalings_by_hand(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (None,)], "x double")
     stats = df.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.avg("x").alias("m"), F.stddev_samp("x").alias("s"))
