@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,9 +29,17 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
-def fresh_names(df: DataFrame, *wanted: str) -> list[str]:
-    """Names for temporary columns that no column of ``df`` has, compared without case."""
-    taken = {c.lower() for c in df.columns}
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` names it.
+
+    Unlike a column of its own, this also holds where Spark moves a later filter down to the scan.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def fresh_names(df: DataFrame, *wanted: str, avoid: tuple[str, ...] = ()) -> list[str]:
+    """Names for temporary columns that neither ``df`` nor ``avoid`` has, compared without case."""
+    taken = {c.lower() for c in (*df.columns, *avoid)}
     return [next(n for n in itertools.chain([w], (f"{w}_{i}" for i in itertools.count(1))) if n.lower() not in taken) for w in wanted]
 
 
@@ -50,7 +59,7 @@ def number_within(df: DataFrame, groups: list[str], key: str, out: str, parts: i
     """
     spark = df.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    place, part, before, rank = fresh_names(df, "_place", "_part", "_before", "_rank")
+    place, part, before, rank = fresh_names(df, "_place", "_part", "_before", "_rank", avoid=(out,))
     # 31 bits of the hash order the rows; their range is cut evenly.
     df = store(df.withColumn(place, F.shiftrightunsigned(F.xxhash64(F.col(quoted(key))), 33)), "numbered")
     df = df.withColumn(part, F.shiftright(F.col(place) * parts, 31).cast("int"))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quench.llm.common import fresh_names, quoted, read_documents, text_of, words_of
+from quench.llm.common import fresh_names, let, read_documents, text_of, words_of
 
 SYMBOLS = "#*$%&|<>"
 
@@ -37,7 +37,7 @@ class Rule(NamedTuple):
 #: Texts under 50 words or half made of repeated three-word phrases always fail.
 BASE_RULES = (
     Rule("too_short", "n_words", at_least=50),
-    Rule("repeated_phrases", "100 * n_repeat_words - 50 * n_words", at_most=0),
+    Rule("repeated_phrases", "n_repeat_words / n_words", at_most=0.5),
 )
 
 RULES = (
@@ -53,35 +53,33 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 def _repeat_words(grams: str) -> Column:
     """Words inside a three-word window that occurs twice or more in the text.
 
-    ``grams`` holds a 64-bit hash of each window. Sorting the windows with their positions puts
+    ``grams`` holds a 64-bit hash of each window. Sorting the hashes with their positions puts
     equal ones side by side; the positions of the repeated ones, in order, then each cover
     three words less what the next one covers.
     """
-    placed = F.sort_array(F.transform(F.col(grams), lambda g, i: F.struct(g.alias("g"), i.alias("i"))))
+    placed = F.sort_array(F.transform(grams, lambda g, i: F.struct(g.alias("g"), i.alias("i"))))
 
-    def covered(at: Column) -> Column:
-        steps = F.transform(at, lambda p, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - p, F.lit(3))))
-        return F.aggregate(steps, F.lit(0).cast("long"), lambda total, n: total + n)
-
-    def repeated(sorted_grams: Column) -> Column:
+    def repeated(placed: Column) -> Column:
         twice = F.filter(
-            sorted_grams,
-            lambda x, k: F.coalesce(x["g"] == F.get(sorted_grams, k + 1)["g"], F.lit(False))
-            | ((k > 0) & F.coalesce(x["g"] == F.get(sorted_grams, k - 1)["g"], F.lit(False))),
+            placed,
+            lambda x, k: F.coalesce(x["g"] == F.get(placed, k + 1)["g"], F.lit(False))
+            | ((k > 0) & F.coalesce(x["g"] == F.get(placed, k - 1)["g"], F.lit(False))),
         )
         return F.sort_array(F.transform(twice, lambda x: x["i"]))
 
-    # A one-element array binds a value to a lambda's variable, so it is computed once.
-    count = F.transform(F.transform(F.array(placed), repeated), covered)
-    return F.when(F.size(F.array_distinct(grams)) == F.size(grams), F.lit(0).cast("long")).otherwise(count[0])
+    def covered(at: Column) -> Column:
+        steps = F.transform(at, lambda p, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - p, F.lit(3))))
+        return F.aggregate(steps, F.lit(0).cast("long"), lambda total, n: total + n)
+
+    none = F.size(F.array_distinct(grams)) == F.size(grams)
+    return F.when(none, F.lit(0).cast("long")).otherwise(let(let(placed, repeated), covered))
 
 
 def with_measures(docs: DataFrame, text_col: str = "text", out: str = "measures") -> DataFrame:
     """Add a struct column ``out`` with the counts in ``MEASURES`` (NULL text: all 0)."""
-    text, words, grams, lines = fresh_names(docs, "_text", "_words", "_grams", "_lines")
-    df = docs.withColumn(text, text_of(text_col))
-    df = df.withColumn(words, words_of(F.col(text)))
-    w = F.col(words)
+    text, words, grams, lines = fresh_names(docs, "_text", "_words", "_grams", "_lines", avoid=(out,))
+    w, stop = F.col(words), sorted(set(STOP_WORDS.split()))
+    df = docs.withColumn(text, text_of(text_col)).withColumn(words, words_of(F.col(text)))
     df = df.withColumns(
         {
             grams: F.transform(
@@ -91,7 +89,6 @@ def with_measures(docs: DataFrame, text_col: str = "text", out: str = "measures"
             lines: F.filter(F.split(F.col(text), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
         }
     )
-    stop = sorted(set(STOP_WORDS.split()))
     counts = {
         "n_words": F.size(w),
         "word_chars": F.length(F.array_join(w, "")),
@@ -105,18 +102,17 @@ def with_measures(docs: DataFrame, text_col: str = "text", out: str = "measures"
     return df.withColumn(out, measures).drop(text, words, grams, lines)
 
 
-def failed_rules(rules: tuple[Rule, ...], measures: str) -> Column:
+def _value(measure: str, measures: Column) -> Column:
+    """A measure such as ``n_symbols / n_words``: a count, or a ratio, which is NULL over 0."""
+    top, _, bottom = measure.partition(" / ")
+    return measures[top] / F.nullif(measures[bottom], F.lit(0)) if bottom else measures[top]
+
+
+def failed_rules(rules: tuple[Rule, ...], measures: Column) -> Column:
     """The names of the rules that a text breaks. A ratio over nothing, as of an empty text, breaks no rule."""
     checks = []
     for rule in rules:
-        expression = rule.measure
-        for name in sorted(MEASURES, key=len, reverse=True):
-            expression = expression.replace(name, f"\0{MEASURES.index(name)}\0")
-        for i, name in enumerate(MEASURES):
-            expression = expression.replace(f"\0{i}\0", f"{quoted(measures)}.{name}")
-        top, slash, bottom = expression.partition(" / ")
-        value = F.expr(f"{top} / nullif({bottom}, 0)" if slash else top)
-        broken = F.lit(False)
+        value, broken = _value(rule.measure, measures), F.lit(False)
         if rule.at_least is not None:
             broken = broken | (value < rule.at_least)
         if rule.at_most is not None:
@@ -129,23 +125,21 @@ def judge_quality(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ..
     """Add a struct column ``out``: the measures, ``base_failed``, ``failed`` (names of broken rules) and ``kept``.
 
     Rows, repeated ones too, are judged one by one and all stay; NULL and empty texts have no
-    word and fail.
+    word and fail. Store the result before filtering by the verdict: Spark moves a filter down
+    into the projection, where it would compute the words again for every count.
     """
-    (measures,) = fresh_names(docs, "_measures")
-    base, more = failed_rules(BASE_RULES, measures), failed_rules(rules, measures)
-    return (
-        with_measures(docs, text_col, measures)
-        .withColumn(
-            out,
-            F.struct(
-                *(F.col(measures)[name].alias(name) for name in MEASURES),
-                (F.size(base) > 0).alias("base_failed"),
-                F.concat(base, more).alias("failed"),
-                ((F.size(base) == 0) & (F.size(more) == 0)).alias("kept"),
-            ),
+
+    def verdict(m: Column) -> Column:
+        base, more = failed_rules(BASE_RULES, m), failed_rules(rules, m)
+        return F.struct(
+            *(m[name].alias(name) for name in MEASURES),
+            (F.size(base) > 0).alias("base_failed"),
+            F.concat(base, more).alias("failed"),
+            ((F.size(base) == 0) & (F.size(more) == 0)).alias("kept"),
         )
-        .drop(measures)
-    )
+
+    (measures,) = fresh_names(docs, "_measures", avoid=(out,))
+    return with_measures(docs, text_col, measures).withColumn(out, verdict(F.col(measures))).drop(measures)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
