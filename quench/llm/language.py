@@ -39,8 +39,15 @@ def letter_trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     points = np.where(letter, points, np.uint32(32))
     at = np.flatnonzero(letter)
     mixed = (points[at - 1] * np.uint32(0x9E3779B1)) ^ (points[at] * np.uint32(0x85EBCA6B)) ^ (points[at + 1] * np.uint32(0xC2B2AE35))
-    ends = np.cumsum([len(t) + 1 for t in lowered])
-    return (mixed * np.uint32(0x27D4EB2F)) >> np.uint32(16), ~letter[at - 1], np.searchsorted(ends, at - 1, side="right")
+    text = np.repeat(np.arange(len(lowered)), [len(t) + 1 for t in lowered])
+    return ((mixed * np.uint32(0x27D4EB2F)) >> np.uint32(16)).astype(np.intp), ~letter[at - 1], text[at - 1]
+
+
+def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums along the last axis of the runs that begin at ``starts``, the first at 0."""
+    total = np.cumsum(values, axis=-1, dtype=np.float64)
+    ends = total[..., np.append(starts[1:], values.shape[-1]) - 1]
+    return np.diff(ends, axis=-1, prepend=0)
 
 
 def _grouped(texts: pa.Array, limit: int = BATCH_CHARS) -> Iterator[tuple[int, list[str]]]:
@@ -92,17 +99,17 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     return langs, np.log(table / table.sum(1, keepdims=True)).astype(np.float32)
 
 
-def _mixtures(odds: np.ndarray, words: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shares of languages and the log-likelihood, per text, after a few EM steps from ``shares``.
+def _mixtures(odds: np.ndarray, words: np.ndarray, shares: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shares of languages and the log-likelihood, per text, after EM steps from ``shares``.
 
     ``odds`` has a row per language and a column per word, ``words`` counts those of each text.
     """
     starts = np.cumsum(words) - words
-    for _ in range(EM_STEPS):
+    for _ in range(steps):
         each = odds * np.repeat(shares, words, axis=1)
         each /= each.sum(0)
-        shares = np.add.reduceat(each, starts, axis=1) / words
-    return shares, np.add.reduceat(np.log((odds * np.repeat(shares, words, axis=1)).sum(0)), starts)
+        shares = _sums(each, starts) / words
+    return shares, _sums(np.log((odds * np.repeat(shares, words, axis=1)).sum(0)), starts)
 
 
 def language_shares(texts: list[str], log_probs: np.ndarray) -> np.ndarray:
@@ -117,16 +124,16 @@ def language_shares(texts: list[str], log_probs: np.ndarray) -> np.ndarray:
     if not len(grams) or not len(log_probs):
         return found
     at = np.flatnonzero(begins)
-    logs = np.stack([np.add.reduceat(row[grams], at) for row in log_probs])
-    odds = np.exp(np.maximum(logs - logs.max(0), -50)).astype(np.float64)
+    logs = np.stack([_sums(row.take(grams), at) for row in log_probs])
+    odds = np.exp(np.maximum(logs - logs.max(0), -50))
     present, words = np.unique(text[at], return_counts=True)
-    first = np.add.reduceat(odds / odds.sum(0), np.cumsum(words) - words, axis=1)
+    first = _sums(odds / odds.sum(0), np.cumsum(words) - words)
     rank = np.argsort(np.argsort(-first, axis=0, kind="stable"), axis=0)
     price = 0.5 * np.log(words + 1.0) + 2
     shares, best, open_texts = np.zeros(first.shape), np.full(len(present), -np.inf), np.arange(len(present))
     for size in range(1, len(log_probs) + 1):
         allowed = (rank[:, open_texts] < size) / size
-        tried, likely = _mixtures(odds, words[open_texts], np.maximum(allowed, 1e-300))
+        tried, likely = _mixtures(odds, words[open_texts], np.maximum(allowed, 1e-300), EM_STEPS if size > 1 else 0)
         better = likely - price[open_texts] * size > best[open_texts]
         odds, open_texts = odds[:, np.repeat(better, words[open_texts])], open_texts[better]
         if not len(open_texts):
