@@ -16,7 +16,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     It comes from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory),
     which a cluster sets to storage every executor can reach. Without either, a folder under
     ``spark.sql.warehouse.dir`` is used: Spark writes its own tables there, so it is shared
-    storage wherever tables are shared.
+    storage wherever tables are shared. A local warehouse serves only a local master.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -24,6 +24,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         value = value.get() if value.isDefined() else None
     if not value:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local" and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         value = f"{warehouse.rstrip('/')}/{CHECKPOINT_SUBDIR}"
     return value.rstrip("/")
 
