@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,8 @@ SECRET_DOCUMENTS = 10_000
 WORD_DOCUMENTS = 1_000
 #: Natural-log ratio above which a string counts as random.
 THRESHOLD = 12.0
+#: So many pairs after each character are taken as seen, spread like all characters.
+SMOOTHING = 20.0
 
 
 def spans(text: Column, form: Format) -> Column:
@@ -128,18 +131,18 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", secret_docs: int =
 def fit_markov_ratio(labelled: DataFrame) -> list[float]:
     """For each pair of characters, the log of its probability in random strings over that in ordinary ones.
 
-    Probabilities are of the second character after the first, with one added to every count;
-    without samples a model is uniform.
+    A pair's probability is that of its second character after the first. Pairs seen seldom lean
+    towards how frequent the second character is anywhere, which starts out uniform.
     """
     size = len(ALPHABET)
-    pairs = labelled.select("random", F.explode(_pairs(F.col("value"))).alias("pair")).where("pair >= 0")
-    counts = {True: [1.0] * size**2, False: [1.0] * size**2}
-    for row in pairs.groupBy("random", "pair").count().collect():  # at most two rows for each pair of characters
+    counts = np.zeros((2, size, size))
+    pairs = labelled.select(F.col("random").cast("int").alias("random"), F.explode(_pairs(F.col("value"))).alias("pair"))
+    for row in pairs.where("pair >= 0").groupBy("random", "pair").count().collect():  # at most two rows for each pair of characters
         if row["pair"] < size**2:
-            counts[row["random"]][row["pair"]] += row["count"]
-    after = {k: [sum(c[i * size : (i + 1) * size]) for i in range(size)] for k, c in counts.items()}
-    logs = {k: [math.log(n / after[k][i // size]) for i, n in enumerate(c)] for k, c in counts.items()}
-    return [a - b for a, b in zip(logs[True], logs[False])]
+            counts[row["random"]][divmod(row["pair"], size)] = row["count"]
+    anywhere = (counts.sum(1, keepdims=True) + 1) / (counts.sum((1, 2), keepdims=True) + size)
+    logs = np.log((counts + SMOOTHING * anywhere) / (counts.sum(2, keepdims=True) + SMOOTHING))
+    return (logs[1] - logs[0]).ravel().tolist()
 
 
 def log_likelihood_ratio(value: Column, ratios: list[float]) -> Column:

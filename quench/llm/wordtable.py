@@ -46,9 +46,11 @@ class Words:
     ``distinct``, and where each bucket of ``distinct`` begins."""
 
     def __init__(self, texts: list[str], split: Split, buckets: int):
-        found = [split(t) for t in texts]
+        # Text by text, so that the words exist as Python strings for one text at a time.
+        found = [pa.array(split(t), pa.string()) for t in texts]
         self.lengths = np.fromiter(map(len, found), np.int64, len(found))
-        coded = pa.array(itertools.chain.from_iterable(found), pa.string()).dictionary_encode()
+        coded = pa.concat_arrays(found or [pa.array([], pa.string())]).dictionary_encode()
+        del found
         words = coded.dictionary.cast(pa.binary()).to_pylist()
         bucket = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets
         order = np.argsort(bucket, kind="stable")
