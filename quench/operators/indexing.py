@@ -60,14 +60,18 @@ def dense_index(
     keys = groups + ["_bucket"]
     counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offset_keys = [f"_offset_key_{i}" for i in range(len(keys))]
+    offsets = counts.select(
+        *(F.col(k).alias(o) for k, o in zip(keys, offset_keys)), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    same = [F.col(k).eqNullSafe(F.col(o)) for k, o in zip(keys, offset_keys)]  # a NULL group keeps its rows
     within = Window.partitionBy(*keys).orderBy(order_by, *(tiebreak or []))
     numbered = bucketed.withColumn("_rn", F.row_number().over(within))
     # The window leaves ``numbered`` hash-partitioned and sorted on ``keys``, so this join
     # moves only the offsets (one row per group and bucket); adaptive execution turns it
     # into a broadcast when their measured shuffle output is small.
     return (
-        numbered.join(offsets, keys)
+        numbered.join(offsets, same)
         .withColumn(index_col, (F.col("_offset") + F.col("_rn") - 1).cast("long"))
-        .drop("_bucket", "_rn", "_offset")
+        .drop("_bucket", "_rn", "_offset", *offset_keys)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quench.operators.versions import current_versions
-from quench.plans.prepare import load_sheet, prepared_table
+from quench.plans.prepare import load_sheet, prepared_table, write_training_files
 from quench.schema import FEATURE_COLUMNS, SHEET_TARGETS
 from quench.session import read_table, scratch_path
 from quench.sources.csv import read_csv, write_csv
@@ -48,14 +48,6 @@ def write_single_table(df: DataFrame, path: str, encoding: str = GBK) -> None:
     write_csv(df, path, encoding=encoding)
 
 
-def write_training_files(prepared: DataFrame, path: str) -> tuple[str, str]:
-    """Write the features (row_no + 16) and targets (row_no + 4) tables as UTF-8 CSV with headers."""
-    features_path, targets_path = f"{path}/features", f"{path}/targets"
-    write_csv(prepared.select("row_no", *[F.col(f"`{c}`") for c in FEATURE_COLUMNS]), features_path)
-    write_csv(prepared.select("row_no", *[F.col(f"`{c}`") for c in SHEET_TARGETS]), targets_path)
-    return features_path, targets_path
-
-
 def _require_unique(df: DataFrame, key: str, what: str) -> None:
     repeated = df.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
     if repeated:

@@ -35,7 +35,8 @@ from quench.schema import (
     SHEET_TARGETS,
     SHEET_TEXT_COLUMNS,
 )
-from quench.session import cut_lineage, read_table
+from quench.session import cut_lineage, read_table, scratch_path, store
+from quench.sources.csv import write_csv
 
 NUMBER_COLUMNS = SHEET_ELEMENTS + SHEET_TARGETS
 PREPARED_COLUMNS = ["row_no"] + FEATURE_COLUMNS + SHEET_TARGETS
@@ -177,9 +178,11 @@ def clean_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_cells(load_sheet(spark, data_dir)).select("row_no", *SHEET_TEXT_COLUMNS)
 
 
-def quarantine_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sheet cells that cannot be read as numbers or element tokens."""
-    return bad_cells(load_sheet(spark, data_dir))
+def quarantine_sheet_rows(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Sheet cells that cannot be read as numbers or element tokens; their rows go, whole, to a table at ``path``."""
+    sheet = load_sheet(spark, data_dir)
+    write_quarantine(sheet, path or scratch_path(spark, "quarantine"))
+    return bad_cells(sheet)
 
 
 def features_and_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,9 +247,22 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dictionary(load_sheet(spark, data_dir), CATEGORY_COLUMNS)
 
 
-def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scaled training input: logs for elements, [-1, 1] for category codes."""
-    return prepared_table(load_sheet(spark, data_dir))
+def write_training_files(prepared: DataFrame, path: str) -> tuple[str, str]:
+    """Write the features (row_no + 16) and targets (row_no + 4) tables as UTF-8 CSV with headers."""
+    features_path, targets_path = f"{path}/features", f"{path}/targets"
+    write_csv(prepared.select("row_no", *[F.col(f"`{c}`") for c in FEATURE_COLUMNS]), features_path)
+    write_csv(prepared.select("row_no", *[F.col(f"`{c}`") for c in SHEET_TARGETS]), targets_path)
+    return features_path, targets_path
+
+
+def prepare_training_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The scaled training input: logs for elements, [-1, 1] for category codes.
+
+    Also writes it under ``path`` as a features file and a targets file.
+    """
+    prepared = store(prepared_table(load_sheet(spark, data_dir)), "prepared")
+    write_training_files(prepared, path or scratch_path(spark, "training-files"))
+    return prepared
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,14 +46,15 @@ def report_records(predictions: DataFrame, reports: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("target", "train", "test"))).alias("scores")
     )
     settings = distinct_reports(reports).select("report_id", *REPORT_SETTINGS)
-    return per_run.join(settings, "report_id", "left").select(
+    runs = predictions.select("report_id").distinct()  # a run without a usable pair has no scores
+    return runs.join(per_run, "report_id", "left").join(settings, "report_id", "left").select(
         "report_id",
         F.col("layers").cast("array<int>"),
         F.col("epoch_num").cast("int"),
         "optimizer",
         F.col("lr").cast("double"),
         "loss_type",
-        "scores",
+        F.coalesce("scores", F.array().cast(per_run.schema["scores"].dataType)).alias("scores"),
     )
 
 

@@ -39,7 +39,8 @@ from quench.schema import (
     SPECIMEN_COLUMNS,
     SPECIMEN_TARGETS,
 )
-from quench.session import read_table
+from quench.plans.exports import write_by_target, write_single_table
+from quench.session import read_table, scratch_path, store
 
 log = logging.getLogger(__name__)
 
@@ -110,9 +111,14 @@ def tidy_long(specimens: DataFrame, lookups: dict[str, DataFrame], drop: str = "
     return split_by_target(enriched, SPECIMEN_TARGETS, drop=drop).select(*TIDY_COLUMNS)
 
 
-def tidy_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per mechanical property, every current specimen that has a measurement of it, enriched."""
-    return tidy_long(load_specimens(spark, data_dir), load_lookups(spark, data_dir), drop="missing")
+def tidy_by_target(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Per mechanical property, every current specimen that has a measurement of it, enriched.
+
+    Also writes one GBK folder per property under ``path``.
+    """
+    tidy = store(tidy_long(load_specimens(spark, data_dir), load_lookups(spark, data_dir), drop="missing"), "tidy")
+    write_by_target(tidy, path or scratch_path(spark, "tidy-by-target"))
+    return tidy
 
 
 def tidy_by_target_falsy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,11 +126,13 @@ def tidy_by_target_falsy(spark: SparkSession, data_dir: str) -> DataFrame:
     return tidy_long(load_specimens(spark, data_dir), load_lookups(spark, data_dir), drop="falsy")
 
 
-def tidy_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current specimen with its three lookups and all five targets side by side."""
+def tidy_all(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every current specimen with its three lookups and all five targets side by side, also written to ``path`` in GBK."""
     current = current_versions(load_specimens(spark, data_dir))
     enriched = enrich_specimens(current, load_lookups(spark, data_dir))
-    return enriched.select(*SPECIMEN_COLUMNS, *LOOKUP_ATTRIBUTES)
+    tidy = store(enriched.select(*SPECIMEN_COLUMNS, *LOOKUP_ATTRIBUTES), "tidy")
+    write_single_table(tidy, path or scratch_path(spark, "tidy-all"))
+    return tidy
 
 
 def join_chemistry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +295,7 @@ def step_parts(step):
     operation = F.when(step.rlike("[0-9]"), F.regexp_extract(step, r"^([^0-9]*)", 1))
     has_deg = F.instr(step, "℃") > 0
     before = F.substring_index(step, "℃", 1)
-    digits = F.regexp_extract(before, r"([0-9]+)$", 1)
+    digits = F.regexp_extract(before, r"([0-9]+)\z", 1)
     temperature = F.when(has_deg & (digits != ""), digits.try_cast("int"))
     after = F.regexp_extract(step, "(?s)℃(.*)$", 1)
     cooling = F.when(has_deg & (after != ""), after)

@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from conftest import sf_dir
+from tables import sf_dir
 from oracle import assert_same
 from pyspark.sql import functions as F
 

@@ -1,7 +1,7 @@
 import pandas as pd
 import numpy as np
 import pytest
-from conftest import sf_dir
+from tables import sf_dir
 from pyspark.sql import functions as F
 
 from quench.operators.folds import assign_folds, seeded_positions

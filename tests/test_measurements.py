@@ -1,5 +1,5 @@
 import pytest
-from conftest import sf_dir
+from tables import sf_dir
 from oracle import assert_same
 
 from quench.plans import measurements as m

@@ -7,6 +7,7 @@ from quench.functions.keys import composite_key
 from quench.functions.scaling import above_threshold, clip, linear_scale, log_scale, z_score
 from quench.operators.encode import apply_codes, category_dictionary
 from quench.operators.enrich import enrich_available
+from quench.operators.indexing import dense_index
 from quench.operators.lookups import (
     attribute_table,
     count_repeated_keys,
@@ -14,7 +15,9 @@ from quench.operators.lookups import (
     lookup_entries,
     lookup_profiles,
 )
+from quench.operators.metrics import regression_scores
 from quench.operators.reshape import split_by_target, union_by_name
+from quench.operators.stats import column_moments
 from quench.plans.prepare import sheet_features
 from quench.schema import SHEET_TEXT_COLUMNS
 from quench.sources.lookups import read_json_lookup
@@ -175,3 +178,21 @@ def test_missing_targets_can_stay_null(spark):
     null = sheet_features(sheet, missing_targets="null").collect()[0]
     assert (zero.yield_strength, zero.tensile_strength) == (0.0, 500.0)
     assert (null.yield_strength, null.tensile_strength) == (None, 500.0)
+
+
+def test_constant_labels_over_partitions_score_one_or_zero(spark):
+    rows = [(1, 0.9, 0.9 if i else 0.8) for i in range(200)] + [(2, 0.9, 0.9)] * 200
+    df = spark.createDataFrame(rows, "k int, y double, prediction double").repartition(7)
+    found = {r.k: r.r2 for r in regression_scores(df, ["k"]).collect()}
+    assert found == {1: 0.0, 2: 1.0}
+
+
+def test_constant_column_has_no_deviation(spark):
+    df = spark.createDataFrame([(0.9,)] * 200, "a double").repartition(7)
+    assert column_moments(df, ["a"]).first()["a_std"] == 0.0
+
+
+def test_index_keeps_rows_of_a_null_group(spark):
+    df = spark.createDataFrame([(None, 1), (None, 2), ("a", 3)], "g string, v int")
+    found = sorted((r.v, r.row_index) for r in dense_index(df, "v", "g", n_buckets=2).collect())
+    assert found == [(1, 0), (2, 1), (3, 0)]
