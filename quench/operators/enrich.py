@@ -66,17 +66,18 @@ def dimension(
 def join_dimension(facts: DataFrame, dim: Dimension, matched_column: str | None = None) -> DataFrame:
     """Left-join a dimension by the '-' joined key of its key columns; the row count never changes.
 
-    When the dimension is too large to broadcast, rows whose key has a NULL part (they can
-    never match) bypass the shuffle and are appended with NULL attributes, so they cannot
-    pile up in the one shuffle partition that NULL keys hash to.
+    When the dimension is too large to broadcast, both sides are shuffled by the key and a
+    spread value. It is 0 but for rows whose key has a NULL part: these match nothing, and a
+    hash of the row keeps them from piling up in one partition.
     """
     keyed = facts.withColumn(dim.key_alias, composite_key(*dim.key_columns))
     if dim.broadcast:
         joined = keyed.join(dim.table, dim.key_alias, "left")
     else:
-        matched = keyed.where(F.col(dim.key_alias).isNotNull()).join(dim.table, dim.key_alias, "left")
-        unkeyed = keyed.where(F.col(dim.key_alias).isNull())
-        joined = matched.unionByName(unkeyed, allowMissingColumns=True)
+        spread = f"_{dim.lookup}_spread"
+        hashed = F.xxhash64(*[F.col(f"`{f.name}`") for f in facts.schema if "map<" not in f.dataType.simpleString()])
+        keyed = keyed.withColumn(spread, F.when(F.col(dim.key_alias).isNull(), hashed).otherwise(F.lit(0)))
+        joined = keyed.join(dim.table.withColumn(spread, F.lit(0).cast("long")), [dim.key_alias, spread], "left").drop(spread)
     found = f"_{dim.lookup}_found"
     if matched_column:
         joined = joined.withColumn(matched_column, F.coalesce(F.col(found), F.lit(False)))

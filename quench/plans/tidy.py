@@ -9,13 +9,14 @@ shuffle) -> presence filter. Every specimen row is enriched once, however many t
 from __future__ import annotations
 
 import logging
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quench.functions.cells import plain_number
 from quench.functions.keys import composite_key
-from quench.operators.enrich import Dimension, attach_lookup, dimension, join_dimension
+from quench.operators.enrich import Dimension, attach_lookup, dimension, enrich_available, join_dimension
 from quench.operators.indexing import dense_index
 from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES
 from quench.operators.lookups import (
@@ -27,10 +28,11 @@ from quench.operators.lookups import (
     repeated_key_entries,
     repeated_keys,
 )
-from quench.operators.reshape import split_by_target
+from quench.operators.reshape import split_by_target, union_by_name
 from quench.operators.versions import current_versions
 from quench.schema import (
     CHEMISTRY_COLUMNS,
+    FULLWIDTH_COMMA,
     HEAT_TREATMENT_COLUMNS,
     LOOKUP_KEYS,
     LOOKUP_ORDER,
@@ -39,8 +41,9 @@ from quench.schema import (
     SPECIMEN_COLUMNS,
     SPECIMEN_TARGETS,
 )
-from quench.plans.exports import write_by_target, write_single_table
+from quench.plans.exports import GBK, write_by_target, write_single_table
 from quench.session import read_table, scratch_path, store
+from quench.sources.csv import read_csv
 
 log = logging.getLogger(__name__)
 
@@ -121,6 +124,64 @@ def tidy_by_target(spark: SparkSession, data_dir: str, path: str | None = None)
     return tidy
 
 
+def tidy_by_target_written(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The rows of tidy_by_target as its GBK files hold them; what GBK can't encode is '?'."""
+    path = path or scratch_path(spark, "tidy-by-target")
+    schema = tidy_by_target(spark, data_dir, path).schema
+    return read_csv(spark, path, schema, GBK).select(*TIDY_COLUMNS)
+
+
+def enrich_files(files: dict[int, DataFrame], lookups: dict[str, DataFrame]) -> DataFrame:
+    """Measurement files with different columns as one table, with ``file_no``.
+
+    Each file is enriched by the lookups whose key columns it has; columns it lacks are NULL.
+    """
+    out = None
+    for number, rows in files.items():
+        rows = enrich_available(rows, lookups).withColumn("file_no", F.lit(number))
+        out = rows if out is None else union_by_name(out, rows)
+    return _with_columns(_with_columns(out, CHEMISTRY_COLUMNS, "double"), MICROSTRUCTURE_COLUMNS + HEAT_TREATMENT_COLUMNS, "string")
+
+
+def suggest_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For current specimens whose key has no entry, the entries whose keys differ only in white space or ASCII case.
+
+    ``suggested_key`` is the entry's key if only one is alike.
+    """
+    def plain(key: str):
+        return F.translate(F.regexp_replace(key, r"\p{IsWhite_Space}", ""), string.ascii_uppercase, string.ascii_lowercase)
+
+    lookups = load_lookups(spark, data_dir)
+    entries = [lookup_entries(lookups[n]).select(F.lit(n).alias("lookup"), "lookup_key") for n in LOOKUP_ORDER]
+    entries = entries[0].union(entries[1]).union(entries[2])
+    keys = [F.struct(F.lit(n).alias("lookup"), composite_key(*LOOKUP_KEYS[n]).alias("lookup_key")) for n in LOOKUP_ORDER]
+    current = current_versions(load_specimens(spark, data_dir)).select("specimen_id", F.inline(F.array(*keys)))
+    missed = current.where("lookup_key IS NOT NULL").join(entries, ["lookup", "lookup_key"], "left_anti")
+    alike = entries.groupBy("lookup", plain("lookup_key").alias("_plain")).agg(
+        F.count(F.lit(1)).alias("n_candidates"), F.min("lookup_key").alias("_key")
+    )
+    return missed.withColumn("_plain", plain("lookup_key")).join(alike, ["lookup", "_plain"]).select(
+        "specimen_id", "lookup", "lookup_key", "n_candidates", F.when(F.col("n_candidates") == 1, F.col("_key")).alias("suggested_key")
+    )
+
+
+def tempering_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grade, tempering temperature and property: how many current specimens have a value, its mean and deviation.
+
+    The temperature is that of the last tempering step ('回火600℃…') in the specimen's heat treatment.
+    """
+    raw = read_table(spark, data_dir, "heat_treatment")
+    names = header_names(raw)
+    steps = F.split(F.get("values", names.index("steps") if "steps" in names else 0), FULLWIDTH_COMMA, -1)
+    degrees = F.transform(steps, lambda s: F.regexp_extract(s, "^回火(?:[0-9][^℃]*[^0-9℃])?([0-9]+)℃", 1))
+    tempered = lookup_entries(raw).select("lookup_key", F.get(F.reverse(F.filter(degrees, lambda d: d != "")), 0).try_cast("long").alias("temper_c"))
+    current = current_versions(load_specimens(spark, data_dir)).select("grade", "treatment_no", *SPECIMEN_TARGETS)
+    rows = current.withColumn("lookup_key", composite_key(*LOOKUP_KEYS["heat_treatment"])).join(tempered.where("temper_c IS NOT NULL"), "lookup_key")
+    values = split_by_target(rows.select("grade", "temper_c", *SPECIMEN_TARGETS), SPECIMEN_TARGETS)
+    spread = F.when((F.min("y") == F.max("y")) & (F.count("y") > 1), 0.0).otherwise(F.stddev_samp("y"))
+    return values.groupBy("grade", "temper_c", "target").agg(F.count("y").alias("n_specimens"), F.avg("y").alias("mean_y"), spread.alias("std_y"))
+
+
 def tidy_by_target_falsy(spark: SparkSession, data_dir: str) -> DataFrame:
     """As tidy_by_target with the literal truth filter: 0 drops the row, NaN keeps it."""
     return tidy_long(load_specimens(spark, data_dir), load_lookups(spark, data_dir), drop="falsy")
@@ -200,16 +261,18 @@ def composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_lookup_tables(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """All three lookups as one long dimension table of named attribute values.
 
-    The number of keys stored more than once is logged (:func:`repeated_lookup_entries` lists
-    their rows); only the highest entry_no of each key is loaded.
+    Only the highest entry_no of each key is loaded. The rows of keys stored more than once are
+    written as a table under ``report_path``, and the number of those keys is logged.
     """
     lookups = load_lookups(spark, data_dir)
     n_repeated = count_repeated_keys(lookups)
     if n_repeated:
-        log.warning("%d lookup keys are stored more than once; the highest entry_no of each is loaded", n_repeated)
+        report_path = report_path or scratch_path(spark, "repeated-lookup-keys")
+        repeated_lookup_entries(spark, data_dir).write.mode("overwrite").parquet(report_path)
+        log.warning("%d lookup keys are stored more than once, see %s; the highest entry_no of each is loaded", n_repeated, report_path)
     parts = [long_attributes(lookups[name], name) for name in LOOKUP_ORDER]
     out = parts[0]
     for p in parts[1:]:
@@ -424,6 +487,29 @@ INDEX_BY_TARGET_SQL = f"""WITH tidy AS ({TIDY_BY_TARGET_SQL})
 SELECT target, specimen_id, row_number() OVER (PARTITION BY target ORDER BY specimen_id) - 1 AS row_index
 FROM tidy"""
 
+TEMPERING_CURVE_SQL = f"""WITH {_CURRENT_SQL}, {_entry_sql("heat_treatment")},
+t AS (SELECT lookup_key, list_filter(list_transform(string_split(v[1], '，'),
+  lambda s: regexp_extract(s, '^回火([0-9][^℃]*[^0-9℃])?([0-9]+)℃', 2)), lambda d: d <> '') AS d FROM heat_treatment_e),
+long_ AS (SELECT * FROM (SELECT grade, CAST(d[len(d)] AS BIGINT) AS temper_c, reduction_of_area, elongation_10, elongation_5,
+    tensile_strength, yield_point FROM cur JOIN t ON t.lookup_key = cur.grade || '-' || cur.treatment_no WHERE len(d) > 0)
+  UNPIVOT (y FOR target IN (reduction_of_area, elongation_10, elongation_5, tensile_strength, yield_point)))
+SELECT grade, temper_c, target, count(*) AS n_specimens, avg(y) AS mean_y,
+  CASE WHEN count(*) > 1 AND min(y) = max(y) THEN 0.0 ELSE stddev_samp(y) END AS std_y
+FROM long_ WHERE NOT isnan(y) GROUP BY 1, 2, 3"""
+
+
+def _suggest_sql(name: str, key: str) -> str:
+    plain = r"translate(regexp_replace({}, '[\t-\r \x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return f"""SELECT specimen_id, '{name}' AS lookup, k AS lookup_key, count(*) AS n_candidates,
+  CASE WHEN count(*) = 1 THEN min(e.lookup_key) END AS suggested_key
+FROM (SELECT specimen_id, {key} AS k FROM cur) c JOIN {name}_e e ON {plain.format("k")} = {plain.format("e.lookup_key")}
+WHERE k NOT IN (SELECT lookup_key FROM {name}_e) GROUP BY specimen_id, k"""
+
+
+SUGGEST_LOOKUP_KEYS_SQL = f"WITH {_CURRENT_SQL}, " + ", ".join(map(_entry_sql, LOOKUP_ORDER)) + "\n" + "\nUNION ALL\n".join(
+    _suggest_sql(n, " || '-' || ".join(LOOKUP_KEYS[n])) for n in LOOKUP_ORDER
+)
+
 TREATMENT_STEPS_SQL = """WITH e AS (
   SELECT lookup_key, arg_max(list_value("values"), entry_no)[1] AS v FROM heat_treatment
   WHERE lookup_key <> 'column_names' GROUP BY lookup_key

@@ -3,7 +3,7 @@
 Spark writes a folder of part files, one per partition, so a large export stays parallel
 in both directions. Text may hold commas, quotes and line breaks: quotes are doubled
 (RFC 4180) and files are read with ``multiLine`` so a quoted line break stays inside its
-cell. Leading and trailing spaces are kept. GBK needs ``spark.sql.legacy.javaCharsets``,
+cell. Leading and trailing spaces are kept, and NULL is written as ``\\N``, so that empty text stays text. GBK needs ``spark.sql.legacy.javaCharsets``,
 which must still be set when the action runs; characters GBK cannot encode are written
 as '?'.
 """
@@ -35,6 +35,7 @@ def _options(encoding: str) -> dict[str, str]:
         "timestampFormat": TIMESTAMP_FORMAT,
         "timeZone": "UTC",
         "nanValue": "NaN",
+        "nullValue": "\\N",
     }
 
 

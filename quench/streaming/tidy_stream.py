@@ -78,7 +78,10 @@ class TidyStreamSink:
         current = self.versions.current(touched).drop("n_versions", "n_copies")
         enriched = enrich_specimens(current, self.lookups, self.dimensions)
         tidy = split_by_target(enriched, SPECIMEN_TARGETS, drop="missing")
-        replace_buckets(tidy.select(*STREAM_COLUMNS, "bucket"), self.tidy_path)
+        # A row without a specimen marks each touched bucket, so that one with no rows left is replaced too.
+        marks = self.versions.spark.createDataFrame([(b,) for b in touched], "bucket int")
+        rows = tidy.select(*STREAM_COLUMNS, "bucket").unionByName(marks, allowMissingColumns=True)
+        replace_buckets(rows, self.tidy_path)
 
 
 def run_tidy_stream(
@@ -99,7 +102,7 @@ def run_tidy_stream(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(sink.tidy_path).select(*STREAM_COLUMNS)
+    return spark.read.parquet(sink.tidy_path).where("specimen_id IS NOT NULL").select(*STREAM_COLUMNS)
 
 
 def stream_tidy_by_target(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

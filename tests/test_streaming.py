@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quench.operators.upsert import DEFAULT_BUCKETS, MAX_BUCKETS, VersionedTable, buckets_for_rows
 from quench.plans.tidy import load_lookups
+from quench.schema import SPECIMEN_TARGETS
 from quench.streaming import tidy_stream as ts
 
 
@@ -69,3 +70,17 @@ def test_stream_equals_batch_after_restart(spark, sf, scratch_dir):
         os.rename(os.path.join(held, f), os.path.join(src, f))
     got = ts.run_tidy_stream(spark, src, lookups, root, max_files_per_trigger=2, n_buckets=8)
     assert_same(got, ts.STREAM_TIDY_BY_TARGET_SQL, d)
+
+
+def test_correction_without_values_removes_the_old_rows(spark, scratch_dir):
+    # Made-up correction: the only specimen's measured values are withdrawn.
+    d = sf_dir("odd")
+    first = spark.read.parquet(f"{d}/specimens.parquet").where("tensile_strength > 0").orderBy("specimen_id", "recorded_at").limit(1)
+    later = first.withColumn("recorded_at", F.expr("recorded_at + INTERVAL 1 DAY"))
+    for target in SPECIMEN_TARGETS:
+        later = later.withColumn(target, F.lit(None).cast("double"))
+    root, src, lookups = os.path.join(scratch_dir, "stream"), os.path.join(scratch_dir, "incoming"), load_lookups(spark, d)
+    first.write.parquet(src)
+    assert ts.run_tidy_stream(spark, src, lookups, root, n_buckets=8).count() > 0
+    later.write.mode("append").parquet(src)
+    assert ts.run_tidy_stream(spark, src, lookups, root, n_buckets=8).count() == 0

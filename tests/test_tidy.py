@@ -20,6 +20,8 @@ from quench.plans import tidy
         (tidy.enrichment_coverage, tidy.ENRICHMENT_COVERAGE_SQL),
         (tidy.treatment_steps, tidy.TREATMENT_STEPS_SQL),
         (tidy.index_by_target, tidy.INDEX_BY_TARGET_SQL),
+        (tidy.tempering_curve, tidy.TEMPERING_CURVE_SQL),
+        (tidy.suggest_lookup_keys, tidy.SUGGEST_LOOKUP_KEYS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
@@ -51,3 +53,15 @@ def test_repeated_lookup_entries_match_the_repeated_keys(spark):
         assert counts[(r.lookup, r.lookup_key)] == r.n_rows
         winners = entries[(entries.lookup == r.lookup) & (entries.lookup_key == r.lookup_key) & entries.wins]
         assert list(winners.entry_no) == [r.winning_entry_no]
+
+
+def test_written_files_hold_the_rows_but_for_characters_gbk_lacks(spark):
+    d = sf_dir("odd")
+
+    def encoded(value):
+        return value.encode("gbk", "replace").decode("gbk") if isinstance(value, str) else value
+
+    def rows(df):
+        return sorted(repr(tuple(map(encoded, r))) for r in df.collect())
+
+    assert rows(tidy.tidy_by_target_written(spark, d)) == rows(tidy.tidy_by_target(spark, d))
