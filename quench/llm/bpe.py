@@ -20,6 +20,9 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A run of other characters with one space before it, or white space: no merge crosses these cuts.
 WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
+#: Texts decoded at once.
+DECODE_ROWS = 256
+
 
 def word_splitter(definition: str) -> wordtable.Split:
     """Cuts a text into words that can be encoded one by one, special tokens being words of their own."""
@@ -60,7 +63,8 @@ def decode_ids(encoded: DataFrame, definition: str, ids_col: str = "ids", out: s
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_bpe(definition).pieces
         table = pa.array([pieces.get(i, b"") for i in range(max(pieces) + 1)], pa.binary())
-        for batch in batches:
+        # A few texts at a time, which bounds the memory that their pieces take.
+        for batch in (b.slice(at, DECODE_ROWS) for b in batches for at in range(0, b.num_rows, DECODE_ROWS)):
             ids = batch.column(ids_col)
             parts = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), table.take(ids.flatten()))
             texts = [t.as_py().decode("utf-8", "replace") for t in pc.binary_join(parts, b"")]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Characters of text in a block, but for a longer single text.
-BLOCK_CHARS = 16 << 20
+BLOCK_CHARS = 12 << 20
 #: Stands between packed words; no UTF-8 text holds this byte.
 BREAK = b"\xff"
 
