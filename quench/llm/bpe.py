@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 from quench.llm import wordtable
 from quench.llm.common import quoted, read_documents
-from quench.llm.encoding import default_tokenizer, load_bpe, read_definition
+from quench.llm.encoding import SPACE, default_tokenizer, load_bpe, read_definition
 
-#: Unicode white space, as the tokenizer's own pattern sees it.
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A run of other characters with one space before it, or white space: no merge crosses these cuts.
 WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 

@@ -5,11 +5,18 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 
+import numpy as np
 import tiktoken
 
 #: How byte-level BPE cuts a text into words before merging; merges never cross a cut.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Unicode white space, as the pattern sees it.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: The pattern's look-ahead fails on runs of white space of about a million characters; shorter ones than this are safe.
+LONG_RUN = 400_000
+LONG_SPACE = re.compile(f"(?<![{SPACE}])[{SPACE}]{{{LONG_RUN},}}")
 
 
 def default_tokenizer() -> str:
@@ -35,14 +42,31 @@ class ByteBpe:
         self.special = special
         self.pieces = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
         self._bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._ranks = ranks
+
+    @functools.cached_property
+    def _space_bpe(self) -> tiktoken.Encoding:
+        """Takes a run of white space as one word, however long it is."""
+        return tiktoken.Encoding("white_space", pat_str=r"\s+", mergeable_ranks=self._ranks, special_tokens={})
 
     def ids(self, text: str):
         """The ids of a text, strings of special tokens included, as an array of unsigned 32-bit numbers."""
-        return self._bpe.encode_to_numpy(text, allowed_special="all")
+        if len(text) < LONG_RUN or not LONG_SPACE.search(text):
+            return self._bpe.encode_to_numpy(text, allowed_special="all")
+        parts = re.split("(" + "|".join(map(re.escape, self.special)) + ")", text) if self.special else [text]
+        return np.concatenate([np.array([self.special[p]] if p in self.special else self.word_ids(p), np.uint32) for p in parts])
 
     def word_ids(self, word: str) -> list[int]:
         """The ids of a text that holds no special token."""
-        return self._bpe.encode_ordinary(word)
+        if len(word) < LONG_RUN:
+            return self._bpe.encode_ordinary(word)
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(word):
+            # The last character of a run belongs to what follows it.
+            end = run.end() - (run.end() < len(word))
+            ids += self._bpe.encode_ordinary(word[at : run.start()]) + self._space_bpe.encode_ordinary(word[run.start() : end])
+            at = end
+        return ids + self._bpe.encode_ordinary(word[at:])
 
 
 @functools.lru_cache(maxsize=2)

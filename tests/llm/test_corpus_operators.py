@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quench.llm import bpe, chat, exact_dedup, language, packing, quality, scoring, secrets, sharding, simhash
 from quench.llm.components import connected_components
-from quench.llm.encoding import default_tokenizer, read_definition
+from quench.llm.encoding import default_tokenizer, load_bpe, read_definition
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Made up for the tests: prose with a repeated line, copies, near copies, markup, and odd texts.
@@ -147,6 +147,18 @@ def test_bpe_round_trip(docs, empty):
     assert bpe.encode_texts(empty, definition).count() == 0
 
 
+def test_long_runs_of_white_space_are_encoded():
+    from tokenizers import Tokenizer
+
+    definition = read_definition(default_tokenizer())
+    tokenizer, found, split = Tokenizer.from_str(definition), load_bpe(definition), bpe.word_splitter(definition)
+    # Made up for the test.
+    for t in ("a b" + " " * 2_000_000 + "c d", "a" + "\n" * 2_000_000, " " * 2_000_000 + "<|endoftext|>\n" + "\n" * 1_200_000 + "x"):
+        expected = tokenizer.encode(t, add_special_tokens=False).ids
+        assert found.ids(t).tolist() == expected
+        assert [i for w in split(t) for i in ([found.special[w]] if w in found.special else found.word_ids(w))] == expected
+
+
 def test_shards_only_move_into_a_new_one(spark, empty):
     keys = spark.range(3000).withColumnRenamed("id", "doc_id").union(spark.createDataFrame([(None,), (5,)], "doc_id long"))
     for shards in (1, 7, 100):
