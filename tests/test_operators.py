@@ -41,6 +41,15 @@ def test_json_lookup_from_literal_bytes(spark, scratch_dir):
     assert wide == {"45-7": 0.45, "45-6": None}
 
 
+def test_json_lookup_in_several_files_takes_the_last_file(spark, scratch_dir):
+    files = {"part-2.json": '{"column_names":["C"],"45-8":[0.1],"45-7":[0.2]}', "part-10.json": '{"45-7":[0.3]}'}
+    for name, content in files.items():
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as f:
+            f.write(content)
+    entries = {r.lookup_key: list(r["values"]) for r in lookup_entries(read_json_lookup(spark, scratch_dir)).collect()}
+    assert entries == {"45-7": ["0.3"], "45-8": ["0.1"]}
+
+
 def test_enrich_available_chooses_lookups_by_columns(spark, scratch_dir):
     path = os.path.join(scratch_dir, "chem.json")
     with open(path, "w", encoding="utf-8") as f:
