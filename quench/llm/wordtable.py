@@ -26,7 +26,7 @@ BREAK = b"\xff"
 Split = Callable[[str], list[str]]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
     """Runs of rows with a number that a rerun of the task gives them again."""
     numbers, held, size = itertools.count(TaskContext.get().partitionId() << 32), [], 0
     for batch in batches:
@@ -70,7 +70,7 @@ def word_requests(docs: DataFrame, split: Split, buckets: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
-        for block, rows in _blocks(batches):
+        for block, rows in blocks(batches):
             words = Words([t or "" for t in rows.column("text").to_pylist()], split, buckets)
             counted = np.repeat(np.array(rows.column("counted").to_pylist(), bool), words.lengths)
             counts = np.bincount(words.places[counted], minlength=len(words.distinct)).astype("<i8")
@@ -115,21 +115,23 @@ def answer_words(requests: DataFrame, value: Callable[[dict[bytes, int]], tuple[
     return requests.groupBy("bucket").applyInArrow(reply, "block long, bucket int, answer binary, known long, total long")
 
 
-def finish_texts(docs: DataFrame, answers: DataFrame, split: Split, buckets: int, finish: Callable[[list[str], Words, pa.Array | None], list[pa.Array]], schema: str) -> DataFrame:
+def finish_texts(docs: DataFrame, answers: DataFrame, split: Split, buckets: int, finish: Callable[..., list[pa.Array]], schema: str, more: DataFrame | None = None) -> DataFrame:
     """A row ``(id, ...)`` per row of ``docs``, which must be the table that the requests came from.
 
     ``finish`` gets the texts of some rows, their words, and the values of the distinct ones, or
-    None if there are none; it gives the columns of ``schema`` after ``id``.
+    None if there are none; it gives the columns of ``schema`` after ``id``. With ``more``, a table
+    ``(block, bucket, answer)``, it also gets a block's answers from there by bucket.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows in _blocks(batches):
+        for block, rows in blocks(batches):
             sink = pa.BufferOutputStream()
             rows = rows.combine_chunks()
             with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                 writer.write_table(rows)
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "rows"])
 
+    with_more = more is not None
     names = ["id", *(part.split()[0] for part in schema.split(", "))]
 
     def meet(content: pa.Table, replies: pa.Table) -> pa.Table:
@@ -139,15 +141,20 @@ def finish_texts(docs: DataFrame, answers: DataFrame, split: Split, buckets: int
         texts = [t or "" for t in rows.column("text").to_pylist()]
         words = Words(texts, split, buckets)
         by_bucket = dict(zip(replies.column("bucket").to_pylist(), replies.column("answer").to_pylist()))
+        others = [{-1 - i: by_bucket.pop(i) for i in list(by_bucket) if i < 0}] if with_more else []
         values = [pa.ipc.open_stream(by_bucket[i]).read_all().column("value").combine_chunks() for i, _, _ in words.buckets()]
         if [len(v) for v in values] != [b - a for _, a, b in words.buckets()]:
             raise ValueError("the texts changed between two reads: store them before looking up their words")
-        columns = finish(texts, words, pa.concat_arrays(values) if values else None)
+        columns = finish(texts, words, pa.concat_arrays(values) if values else None, *others)
         return pa.table(dict(zip(names, [rows.column("id"), *columns])))
 
+    answers = answers.select("block", "bucket", "answer")
+    if with_more:
+        # Buckets below zero keep them apart from those of the words.
+        answers = answers.unionByName(more.select("block", (-1 - F.col("bucket")).alias("bucket"), "answer"))
     content = docs.select("text", "counted", "id").mapInArrow(send, "block long, rows binary")
     kind = docs.schema["id"].dataType.simpleString()
-    return content.groupBy("block").cogroup(answers.select("block", "bucket", "answer").groupBy("block")).applyInArrow(meet, f"id {kind}, {schema}")
+    return content.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, f"id {kind}, {schema}")
 
 
 def bucket_count(docs: DataFrame) -> int:

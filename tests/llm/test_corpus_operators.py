@@ -214,3 +214,24 @@ def test_scores_match_a_word_count_and_prefer_known_text(docs, empty):
         assert r.base_score == pytest.approx(base) and r.score < 0
     assert found[9].score == pytest.approx(found[8].score) and found[9].bits_per_byte < found[13].bits_per_byte
     assert scoring.score_documents(empty, learn).count() == 0
+
+
+def test_context_counts_are_exact_however_many_there_are(docs):
+    rows = docs.selectExpr("doc_id AS id", "text", "doc_id <> 9 AS counted")
+    answers = scoring.count_contexts(rows, np.zeros(0, np.uint64), 3).collect()
+    seen = collections.Counter()
+    for i in range(len(TEXTS)):
+        line = b"\xff" * 7 + text(i).encode().lower() + b"\xff"
+        seen.update((n, line[at - n : at], line[at]) for at in range(7, len(line)) for n in range(1, 6) if i != 9)
+    after = collections.defaultdict(list)
+    for (n, before, byte), count in seen.items():
+        after[n, before].append((byte, count))
+    checked = set()
+    for block in {r.block for r in answers}:
+        told = list(scoring.read_answers({r.bucket: r.answer for r in answers if r.block == block}, 3))
+        for n in range(1, 6):
+            for key, counts in zip(told[n][0].tolist(), told[n][1].T.tolist()):
+                *before, byte = key.to_bytes(n + 1, "big")
+                assert counts == [sum(c for b, c in after[n, bytes(before)] if b >> 8 - k == byte >> 8 - k) for k in range(9)]
+                checked.add((n, bytes(before), byte))
+    assert checked == set(seen)
