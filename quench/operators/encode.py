@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quench.functions.cells import is_missing_cell
 from quench.operators.indexing import dense_index
-from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, measured_bytes
+from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, fits_broadcast, join_unique
 
 
 def category_dictionary(
@@ -55,17 +55,13 @@ def apply_codes(
     """Replace each category column by its code (missing values have none, so NULL).
 
     The whole dictionary is measured once; when it fits the bound every per-column side is
-    broadcast, otherwise each join shuffles on the value.
+    broadcast. Otherwise each join shuffles on the value, frequent values and missing cells
+    being spread over the tasks.
     """
     output = output or {c: c for c in columns}
-    small = broadcast_max_bytes is not None and measured_bytes(dictionary) <= broadcast_max_bytes
+    small = fits_broadcast(dictionary, broadcast_max_bytes)
     out = df
     for c in columns:
-        codes = dictionary.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}")
-        )
-        if small:
-            codes = F.broadcast(codes)
-        out = out.join(codes, out[c] == codes[f"_v_{c}"], "left").drop(f"_v_{c}")
-        out = out.drop(c).withColumnRenamed(f"_code_{c}", output[c])
+        codes = dictionary.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias(f"_code_{c}"))
+        out = join_unique(out, codes, c, small).drop(c).withColumnRenamed(f"_code_{c}", output[c])
     return out

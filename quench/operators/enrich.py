@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quench.functions.keys import composite_key
-from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES
+from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, join_unique
 from quench.operators.lookups import LookupProfile, attribute_table, lookup_profiles
 from quench.schema import LOOKUP_KEYS, LOOKUP_ORDER, NUMERIC_LOOKUPS
 
@@ -60,24 +60,16 @@ def dimension(
     dim = dim.select(key_alias, *[F.col(f"`{n}`").alias(o) for n, o in zip(names, out_names)])
     dim = dim.withColumn(f"_{lookup}_found", F.lit(True))
     small = broadcast_max_bytes is not None and 0 < broadcast_max_bytes and profile.size_bound <= broadcast_max_bytes
-    return Dimension(lookup, key_columns, F.broadcast(dim) if small else dim, key_alias, out_names, small)
+    return Dimension(lookup, key_columns, dim, key_alias, out_names, small)
 
 
 def join_dimension(facts: DataFrame, dim: Dimension, matched_column: str | None = None) -> DataFrame:
     """Left-join a dimension by the '-' joined key of its key columns; the row count never changes.
 
-    When the dimension is too large to broadcast, both sides are shuffled by the key and a
-    spread value. It is 0 but for rows whose key has a NULL part: these match nothing, and a
-    hash of the row keeps them from piling up in one partition.
+    A dimension too large to broadcast is joined by a shuffle that spreads keys with many rows.
     """
     keyed = facts.withColumn(dim.key_alias, composite_key(*dim.key_columns))
-    if dim.broadcast:
-        joined = keyed.join(dim.table, dim.key_alias, "left")
-    else:
-        spread = f"_{dim.lookup}_spread"
-        hashed = F.xxhash64(*[F.col(f"`{f.name}`") for f in facts.schema if "map<" not in f.dataType.simpleString()])
-        keyed = keyed.withColumn(spread, F.when(F.col(dim.key_alias).isNull(), hashed).otherwise(F.lit(0)))
-        joined = keyed.join(dim.table.withColumn(spread, F.lit(0).cast("long")), [dim.key_alias, spread], "left").drop(spread)
+    joined = join_unique(keyed, dim.table, dim.key_alias, dim.broadcast)
     found = f"_{dim.lookup}_found"
     if matched_column:
         joined = joined.withColumn(matched_column, F.coalesce(F.col(found), F.lit(False)))

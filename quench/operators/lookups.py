@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quench.functions.cells import plain_number
+from quench.operators.joins import ROW_OVERHEAD_BYTES
 from quench.schema import HEADER_KEY
 
 
@@ -41,11 +42,6 @@ class LookupProfile:
     size_bound: int
 
 
-# Bytes per dimension row beyond its fields: the null bitset, the hash map's entry header,
-# its pointer slots (at half load) and the separate key row's header.
-ROW_OVERHEAD_BYTES = 64
-
-
 def lookup_profiles(raws: dict[str, DataFrame], header_key: str = HEADER_KEY) -> dict[str, LookupProfile]:
     """Header names and a size bound of each lookup, from one partially aggregated scan of all of them.
 
