@@ -10,8 +10,7 @@ them, never exist as text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -22,29 +21,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quench.llm.common import quoted, read_documents
+from quench.operators.joins import fits_broadcast, join_unique
 from quench.session import store
 
 #: Bytes of text in a block, about.
 BLOCK_BYTES = 8 << 20
-#: Bytes of text for each bucket of fingerprints and phrase length.
-BUCKET_BYTES = 8 << 20
+#: Bytes of text for each bucket of fingerprints of one phrase length.
+BUCKET_BYTES = 24 << 20
+#: Phrases with a common fingerprint cost a look at the text, never a wrong count, so that short ones will do.
+PRINT_BITS = 48
 #: Ends a piece of text; no phrase crosses it. Never part of UTF-8.
 CUT = b"\xff"
+#: Stands between packed phrases.
+BREAK = b"\xfe"
 PIECE_ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", CUT * 10)
 #: The polynomial's variable, an odd number, and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-class Phrases(NamedTuple):
-    """The distinct phrases of ``size`` words in a block, by fingerprint, with their counts and the place of one occurrence."""
-
-    size: int
-    prints: np.ndarray
-    counts: np.ndarray
-    places: np.ndarray
-
-
 class Block:
     """The words of some texts in order, lower-cased (A-Z), with a cut after each piece."""
 
@@ -76,39 +71,49 @@ class Block:
         """How many words the texts of each group have."""
         return dict(zip(self.names.tolist(), np.bincount(self.group[np.diff(self.cuts) == 0], minlength=len(self.names)).tolist()))
 
-    def prints(self, places: np.ndarray, size: int) -> np.ndarray:
-        """Fingerprints of the phrases of ``size`` words at ``places``; equal ones in different groups differ."""
+    def prints(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all phrases of ``size`` words and their fingerprints, which also depend on the group."""
+        if len(self.cuts) <= size:
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        places = np.flatnonzero(self.cuts[size:] == self.cuts[:-size])
         found = (self._sums[places + size] - self._sums[places]) * self._undo[places] + self._seeds[self.group[places]] * np.uint64(2 * size + 1)
         found = (found ^ (found >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        return found ^ (found >> np.uint64(29))
-
-    def phrases(self, longest: int) -> Iterator[Phrases]:
-        """Every phrase, one length after the other. Different phrases with one fingerprint stay apart."""
-        for size in range(1, longest + 1):
-            places = np.flatnonzero(self.cuts[size:] == self.cuts[:-size]) if len(self.cuts) > size else np.zeros(0, np.int64)
-            prints = self.prints(places, size)
-            order = np.argsort(prints)
-            prints, places = prints[order], places[order]
-            first = np.flatnonzero(np.append(True, prints[1:] != prints[:-1])) if len(prints) else np.zeros(0, np.int64)
-            counts = np.diff(np.append(first, len(prints)))
-            chosen = np.minimum.reduceat(places, first) if len(first) else places
-            against = np.repeat(chosen, counts)
-            same = self.group[places] == self.group[against]
-            for word in range(size):
-                same &= self.codes[places + word] == self.codes[against + word]
-            if not same.all():
-                other = ~same
-                counts = np.append(counts - np.add.reduceat(other.astype(np.int64), first), np.ones(other.sum(), np.int64))
-                prints, chosen = np.append(prints[first], prints[other]), np.append(chosen, places[other])
-                order = np.lexsort((chosen, prints))
-                yield Phrases(size, prints[order], counts[order], chosen[order])
-            else:
-                yield Phrases(size, prints[first], counts, chosen)
+        return places, (found ^ (found >> np.uint64(29))) >> np.uint64(64 - PRINT_BITS)
+
+    def count_prints(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct fingerprints of phrases of ``size`` words in order, and how often each comes."""
+        prints = np.sort(self.prints(size)[1])
+        first = np.flatnonzero(np.append(True, prints[1:] != prints[:-1])) if len(prints) else np.zeros(0, np.int64)
+        return prints[first], np.diff(np.append(first, len(prints)))
+
+    def phrases_among(self, wanted: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(fingerprints, places, counts)`` of the distinct phrases with a fingerprint in ``wanted``, which is sorted.
+
+        A place is that of one occurrence. Phrases are told apart by their words.
+        """
+        places, prints = self.prints(size)
+        if not len(wanted) or not len(places):
+            return prints[:0], places[:0], places[:0]
+        # Most phrases fail a look at a small table and need no search.
+        low = np.uint64((1 << 20) - 1)
+        known = np.zeros(1 << 20, bool)
+        known[wanted & low] = True
+        hit = np.flatnonzero(known[prints & low])
+        hit = hit[wanted[np.minimum(np.searchsorted(wanted, prints[hit]), len(wanted) - 1)] == prints[hit]]
+        keys = [self.group[places[hit]], *(self.codes[places[hit] + word] for word in range(size))]
+        order = np.lexsort((*keys, prints[hit]))
+        new = np.zeros(len(order), bool)
+        new[:1] = True
+        for key in (prints[hit], *keys):
+            new[1:] |= key[order][1:] != key[order][:-1]
+        first = np.flatnonzero(new)
+        chosen = hit[order[first]]
+        return prints[chosen], places[chosen], np.diff(np.append(first, len(order)))
 
 
 def _edges(prints: np.ndarray, buckets: int) -> list[int]:
     """Where each bucket, an equal range of fingerprints, begins and ends."""
-    limits = np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
+    limits = np.array([(i << PRINT_BITS) // buckets for i in range(buckets)], np.uint64)
     return np.append(np.searchsorted(prints, limits), len(prints)).tolist()
 
 
@@ -148,47 +153,54 @@ def frequent_phrases(docs: DataFrame, group: Column, min_count: int, longest: in
         return Block(table.column("text").to_pylist(), table.column("group").to_pylist())
 
     def ask(table: pa.Table) -> pa.Table:
-        asked = []
-        for size, prints, counts, _ in read(table).phrases(longest):
+        block, asked = read(table), []
+        for size in range(1, longest + 1):
+            prints, counts = block.count_prints(size)
             edges = _edges(prints, buckets)
-            asked += [((size - 1) * buckets + i, _pack_sorted(prints[a:b]), _pack_counts(counts[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-        block = table.column("block")[0].as_py()
-        columns = [pa.array([r[i] for r in asked], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))]
-        return pa.table([pa.array([block] * len(asked), pa.int64()), *columns], names=["block", "bucket", "prints", "counts"])
+            asked += [(size * buckets + i, _pack_sorted(prints[a:b]), _pack_counts(counts[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+        number = pa.array([table.column("block")[0].as_py()] * len(asked), pa.int64())
+        return pa.table([number, *(pa.array(c, k) for c, k in zip(zip(*asked), (pa.int64(), pa.binary(), pa.binary())))], names=["block", "bucket", "prints", "counts"])
 
     def answer(table: pa.Table) -> pa.Table:
-        prints = [_unpack_sorted(p.as_py()) for p in table.column("prints")]
-        codes = np.concatenate(prints)
-        counts = np.concatenate([_unpack_counts(c.as_py()) for c in table.column("counts")])
-        order = np.argsort(codes)
-        ranked = codes[order]
+        asked = [_unpack_sorted(p.as_py()) for p in table.column("prints")]
+        prints, counts = np.concatenate(asked), np.concatenate([_unpack_counts(c.as_py()) for c in table.column("counts")])
+        order = np.argsort(prints)
+        ranked = prints[order]
         first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-        often = np.empty(len(codes), bool)
-        often[order] = np.repeat(np.add.reduceat(counts[order], first) >= min_count, np.diff(np.append(first, len(codes))))
-        ends = np.cumsum([len(p) for p in prints])
-        found = [np.flatnonzero(often[end - len(p) : end]) for p, end in zip(prints, ends)]
-        told = pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "entries": pa.array(found, pa.list_(pa.int64()))})
-        return told.filter(pc.greater(pc.list_value_length(told.column("entries")), 0))
+        often = ranked[first[np.add.reduceat(counts[order], first) >= min_count]]
+        told = [np.intersect1d(p, often, assume_unique=True) for p in asked]
+        answers = pa.array([_pack_sorted(p) if len(p) else None for p in told], pa.binary())
+        return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "prints": answers}).filter(pc.is_valid(answers))
 
     def materialize(texts: pa.Table, told: pa.Table) -> pa.Table:
-        block = read(texts)
-        entries = dict(zip(told.column("bucket").to_pylist(), told.column("entries")))
+        block, number = read(texts), texts.column("block")[0].as_py()
+        names = [CUT + n.encode() for n in block.names]
         totals = block.word_counts()
-        groups, phrases, numbers = list(totals), [None] * len(totals), list(totals.values())
-        for size, prints, counts, places in block.phrases(longest):
+        # The sums of words go into buckets below zero, as phrases without words.
+        found = [(-1 - number % parts, BREAK.join(names), _pack_counts(np.array(list(totals.values()))))]
+        wanted = dict(sorted(zip(told.column("bucket").to_pylist(), told.column("prints"))))
+        for size in range(1, longest + 1):
+            own = [_unpack_sorted(p.as_py()) for i, p in wanted.items() if i // buckets == size]
+            prints, places, counts = block.phrases_among(np.concatenate(own) if own else np.zeros(0, np.uint64), size)
+            texts = [b" ".join(block.words[at : at + size]) + names[g] for at, g in zip(places.tolist(), block.group[places].tolist())]
             edges = _edges(prints, buckets)
-            own = [edges[i] + entries[(size - 1) * buckets + i].values.to_numpy() for i in range(buckets) if (size - 1) * buckets + i in entries]
-            chosen = np.concatenate(own) if own else np.zeros(0, np.int64)
-            groups += block.names[block.group[places[chosen]]].tolist()
-            phrases += [b" ".join(block.words[at : at + size]) for at in places[chosen].tolist()]
-            numbers += counts[chosen].tolist()
-        return pa.table({"group": pa.array(groups, pa.string()), "phrase": pa.array(phrases, pa.binary()), "count": pa.array(numbers, pa.int64())})
+            found += [(size * buckets + i, BREAK.join(texts[a:b]), _pack_counts(counts[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*found), (pa.int64(), pa.binary(), pa.binary()))], names=["bucket", "phrases", "counts"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        sums: Counter[bytes] = Counter()
+        for phrases, counts in zip(table.column("phrases"), table.column("counts")):
+            for phrase, count in zip(phrases.as_py().split(BREAK), _unpack_counts(counts.as_py()).tolist()):
+                sums[phrase] += count
+        kept = [(*key.split(CUT), n) for key, n in sums.items() if n >= min_count or key.startswith(CUT)]
+        phrases, groups, counts = zip(*kept) if kept else ((), (), ())
+        return pa.table({"group": pa.array(groups, pa.binary()), "phrase": pa.array([p or None for p in phrases], pa.binary()), "count": pa.array(counts, pa.int64())})
 
     asked = rows.groupBy("block").applyInArrow(ask, "block long, bucket long, prints binary, counts binary")
-    told = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket long, entries array<long>")
-    found = rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(materialize, "group string, phrase binary, count long")
-    summed = found.groupBy("group", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("count").alias("count"))
-    return summed.where(F.col("phrase").isNull() | (F.col("count") >= min_count))
+    told = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket long, prints binary")
+    found = rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(materialize, "bucket long, phrases binary, counts binary")
+    summed = found.groupBy("bucket").applyInArrow(add_up, "group binary, phrase binary, count long")
+    return summed.groupBy(F.col("group").cast("string").alias("group"), F.col("phrase").cast("string").alias("phrase")).agg(F.sum("count").alias("count"))
 
 
 def score_phrases(found: DataFrame) -> DataFrame:
@@ -206,7 +218,7 @@ def score_phrases(found: DataFrame) -> DataFrame:
     for part, count in (("first", "l"), ("rest", "r")):
         cuts = cuts.join(known.select("group", F.col("phrase").alias(part), F.col("count").alias(count)), ["group", part])
     totals = found.where("phrase is null").select("group", F.col("count").alias("n"))
-    cuts = cuts.join(totals, "group")
+    cuts = join_unique(cuts, totals, "group", fits_broadcast(totals))
     strength = F.expr("(cast(a as decimal(18,0)) * 1000 * cast(n as decimal(15,0))) div (cast(l as decimal(18,0)) * cast(r as decimal(18,0)))")
     weakest = F.min(F.struct(strength.alias("score"), "cut", "l", "r"))
     scored = cuts.groupBy("group", "phrase", "words", "a", "n").agg(weakest.alias("w"))

@@ -50,13 +50,15 @@ def test_collocations(spark):
 
 def test_phrases_with_one_fingerprint_stay_apart():
     class Colliding(Block):
-        def prints(self, places, size):
-            return super().prints(places, size) % np.uint64(3)
+        def prints(self, size):
+            places, prints = super().prints(size)
+            return places, prints % np.uint64(3)
 
     texts = ["a b a b c", "b a. a b c a", None, "c a b"]
     found = collections.Counter()
     block = Colliding([t and t.encode() for t in texts], ["x", "x", "y", "y"])
-    for size, _, counts, places in block.phrases(3):
+    for size in (1, 2, 3):
+        _, places, counts = block.phrases_among(np.arange(3, dtype=np.uint64), size)
         for at, n in zip(places.tolist(), counts.tolist()):
             found[block.names[block.group[at]], tuple(block.words[at : at + size])] += n
     plain = collections.Counter()
