@@ -3,16 +3,19 @@
 Spark writes a folder of part files, one per partition, so a large export stays parallel
 in both directions. Text may hold commas, quotes and line breaks: quotes are doubled
 (RFC 4180) and files are read with ``multiLine`` so a quoted line break stays inside its
-cell. Leading and trailing spaces are kept, and NULL is written as ``\\N``, so that empty text stays text. GBK needs ``spark.sql.legacy.javaCharsets``,
-which must still be set when the action runs; characters GBK cannot encode are written
-as '?'.
+cell. Leading and trailing spaces are kept. NULL is written as ``\\N``, so that empty text stays
+text; a cell whose own text is backslashes and an N gets one more backslash, which reading takes
+away. GBK needs ``spark.sql.legacy.javaCharsets``, which must still be set when the action runs;
+characters GBK cannot encode are written as '?'.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
+
+from quench.operators.indexing import dense_index
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 LEGACY_CHARSETS = "spark.sql.legacy.javaCharsets"
@@ -39,6 +42,14 @@ def _options(encoding: str) -> dict[str, str]:
     }
 
 
+def _replace_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """``df`` with a match of ``pattern`` replaced in every text column."""
+    # By position, as two columns may have one name.
+    numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    cells = [F.regexp_replace(f.name, pattern, replacement) if isinstance(f.dataType, StringType) else F.col(f.name) for f in numbered.schema]
+    return numbered.select(*cells).toDF(*df.columns)
+
+
 def write_csv(
     df: DataFrame,
     path: str,
@@ -49,7 +60,8 @@ def write_csv(
 ) -> None:
     """Write ``df`` as CSV with a header row (one folder of part files, or one per partition value)."""
     enable_charset(df.sparkSession, encoding)
-    writer = df.write.mode(mode).options(**_options(encoding)).options(**(options or {}))
+    written = _replace_text(df, r"\A(\\+N)\z", r"\\$1")
+    writer = written.write.mode(mode).options(**_options(encoding)).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -58,7 +70,8 @@ def write_csv(
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, encoding: str = "UTF-8") -> DataFrame:
     """Read CSV written by :func:`write_csv` with an explicit schema (no inference pass)."""
     enable_charset(spark, encoding)
-    return spark.read.schema(schema).options(**_options(encoding)).option("multiLine", "true").csv(path)
+    read = spark.read.schema(schema).options(**_options(encoding)).option("multiLine", "true").csv(path)
+    return _replace_text(read, r"\A\\(\\+N)\z", "$1")
 
 
 def read_csv_header(spark: SparkSession, path: str, encoding: str = "UTF-8") -> list[str]:
@@ -73,12 +86,12 @@ def read_csv_header(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
 def normalize_header_names(names: list[str]) -> list[str]:
     """Header names made unique the way pandas reads them.
 
-    A blank name becomes 'Unnamed: i' (i its position from 0); a name seen before gets '.1',
+    A name without any character becomes 'Unnamed: i' (i its position from 0); a name seen before gets '.1',
     '.2', … in order of appearance, skipping suffixes that would clash with another name.
     """
     out: list[str] = []
     seen: dict[str, int] = {}
-    named = ["Unnamed: %d" % i if (n is None or n.strip() == "") else n for i, n in enumerate(names)]
+    named = ["Unnamed: %d" % i if not n else n for i, n in enumerate(names)]
     taken = set()
     for n in named:
         if n in seen:
@@ -105,6 +118,22 @@ def read_csv_normalized(spark: SparkSession, path: str, encoding: str = "UTF-8")
     return df.toDF(*names)
 
 
+def describe_columns(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Per column of a file: ``position`` from 0, ``header`` as written, ``name`` as read, and ``n_filled``, its cells with text."""
+    headers = read_csv_header(spark, path, encoding)
+    names = normalize_header_names(headers)
+    schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
+    filled = [F.count_if(F.col(f"c{i}") != "") for i in range(len(names))]
+    rows = [F.struct(F.lit(i).alias("position"), F.lit(h).alias("header"), F.lit(n).alias("name"), c.alias("n_filled")) for i, (h, n, c) in enumerate(zip(headers, names, filled))]
+    return read_csv(spark, path, schema, encoding).agg(F.array(*rows).alias("columns")).select(F.inline("columns"))
+
+
+def write_csv_with_index(df: DataFrame, path: str, order_by: str, encoding: str = "UTF-8") -> None:
+    """Write ``df`` with the number of each row, in the order of a unique column, in a first column without a header."""
+    numbered = dense_index(df, order_by=order_by, index_col="_index")
+    write_csv(numbered.select("_index", *[F.col(f"`{c}`") for c in df.columns]).toDF("", *df.columns), path, encoding)
+
+
 def drop_columns_matching(df: DataFrame, prefix: str = "Unnamed") -> DataFrame:
     """Drop the columns whose name starts with ``prefix`` (blank-headed index columns)."""
     keep = [c for c in df.columns if not c.startswith(prefix)]

@@ -6,12 +6,12 @@ from oracle import assert_same
 from pyspark.sql import functions as F
 
 from quench.plans import exports, prepare, tidy
-from quench.sources.csv import drop_columns_matching, normalize_header_names, read_csv_header, read_csv_normalized
+from quench.sources.csv import describe_columns, drop_columns_matching, normalize_header_names, read_csv_header, read_csv_normalized, write_csv_with_index
 
 
 def test_header_names_follow_the_pandas_rules():
     assert normalize_header_names(["", "钢号", "状态", "状态"]) == ["Unnamed: 0", "钢号", "状态", "状态.1"]
-    assert normalize_header_names(["a", "a", "a", " "]) == ["a", "a.1", "a.2", "Unnamed: 3"]
+    assert normalize_header_names(["a", "a", "a", " ", "", "A"]) == ["a", "a.1", "a.2", " ", "Unnamed: 4", "A"]
 
 
 def test_gbk_header_bytes_read_back(spark, scratch_dir):
@@ -24,6 +24,30 @@ def test_gbk_header_bytes_read_back(spark, scratch_dir):
     assert [tuple(r) for r in drop_columns_matching(df).collect()] == [("45", "正火", "回火")]
 
 
+def test_columns_are_described_by_header_and_filled_cells(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "raw.csv")
+    with open(path, "wb") as f:
+        f.write(",钢号,状态,状态, \n0,45,-,,\n1,\\N,\"\",NA, \n".encode("gbk"))
+    found = [tuple(r) for r in describe_columns(spark, path, "GBK").collect()]
+    assert found == [(0, "", "Unnamed: 0", 2), (1, "钢号", "钢号", 1), (2, "状态", "状态", 1), (3, "状态", "状态.1", 1), (4, " ", " ", 1)]
+
+
+def test_text_survives_index_round_trips(spark, scratch_dir):
+    # Made up for the test: cells that CSV files and NULL marks could change.
+    cells = ["", None, "\\N", "\\\\N", "x\\N", "\\", " a, \"b\"\n c ", "\r\n", "NaN", "\\N\n", "−", "'"]
+    rows = [(i, c, cells[-1 - i]) for i, c in enumerate(cells)]
+    df = spark.createDataFrame(rows, "row_no long, Unnamed_ string, `an Unnamed` string").repartition(3)
+    for trip in range(2):
+        path = os.path.join(scratch_dir, f"trip{trip}")
+        write_csv_with_index(df, path, "row_no")
+        df = read_csv_normalized(spark, path)
+        assert df.columns[0] == "Unnamed: 0"
+        df = df.withColumn("row_no", F.col("row_no").cast("long"))
+    assert df.columns[:3] == ["Unnamed: 0", "Unnamed: 0.1", "row_no"]
+    kept = drop_columns_matching(df, "Unnamed:")
+    assert sorted(map(tuple, kept.collect())) == rows
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_export_specimens_gbk_round_trip(spark, sf, scratch_dir):
     d = sf_dir(sf)
