@@ -49,13 +49,13 @@ def join_unique(rows: DataFrame, table: DataFrame, key: str, small: bool, heavy:
 
     A ``small`` table is broadcast. Otherwise both sides are shuffled by the key and a spread
     value. It is 0 for most rows. Rows with a heavy key (``heavy``, or those that ``heavy_keys``
-    finds) are dealt over as many values as there are shuffle partitions, and the table's rows of
-    these few keys repeated for each; rows without a key match nothing and are dealt freely.
+    finds) are dealt over eight values for each shuffle partition, and the table's rows of these
+    few keys repeated for each; rows without a key match nothing and are dealt freely.
     """
     if small:
         return rows.join(F.broadcast(table), key, "left")
     heavy = heavy_keys(rows, key) if heavy is None else heavy
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = f"_{key}_spread"
     hashed = F.pmod(F.xxhash64(*[F.col(f"`{f.name}`") for f in rows.schema if "map<" not in f.dataType.simpleString()]), F.lit(parts))
     is_heavy: Column = F.col(key).isin(heavy) if heavy else F.lit(False)

@@ -13,7 +13,7 @@ from quench.operators.versions import current_versions
 from quench.plans.prepare import load_sheet, prepared_table, write_training_files
 from quench.schema import FEATURE_COLUMNS, SHEET_TARGETS
 from quench.session import read_table, scratch_path
-from quench.sources.csv import read_csv, write_csv
+from quench.sources.csv import read_csv, read_csv_in_order, write_csv
 
 GBK = "GBK"
 
@@ -66,6 +66,17 @@ def read_training_pair(spark: SparkSession, features_path: str, targets_path: st
     return paired.select("row_no", "features", *SHEET_TARGETS)
 
 
+def pair_by_position(spark: SparkSession, features_path: str, targets_path: str) -> DataFrame:
+    """Pair training files without row numbers line by line, whatever files each is cut into; unequal lengths are an error."""
+    features = read_csv_in_order(spark, features_path, FEATURES_SCHEMA.split(", ", 1)[1])
+    targets = read_csv_in_order(spark, targets_path, TARGETS_SCHEMA.split(", ", 1)[1])
+    n_features, n_targets = features.count(), targets.count()
+    if n_features != n_targets:
+        raise ValueError(f"the features files hold {n_features} rows and the targets files {n_targets}")
+    listed = features.select("position", F.array(*[F.col(f"`{c}`") for c in FEATURE_COLUMNS]).alias("features"))
+    return listed.join(targets, "position").select("position", "features", *SHEET_TARGETS)
+
+
 def align_features_targets(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The prepared table written as its two training files and paired back by row_no."""
     prepared = prepared_table(load_sheet(spark, data_dir))

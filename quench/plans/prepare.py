@@ -109,19 +109,28 @@ def write_quarantine(sheet: DataFrame, path: str) -> None:
 # ---------------------------------------------------------------- features and targets
 
 
-def sheet_features(sheet: DataFrame, lenient: bool = False, missing_targets: str = "zero") -> DataFrame:
+def sheet_features(
+    sheet: DataFrame,
+    lenient: bool = False,
+    missing_targets: str = "zero",
+    dictionary: DataFrame | None = None,
+    keep: list[str] = [],
+) -> DataFrame:
     """Raw sheet to ``row_no``, 11 element amounts, 5 category codes and 4 targets.
 
     Missing numbers are 0; with ``lenient`` an unreadable number is NULL and unreadable
     tokens are skipped, otherwise unreadable rows are left out. A packed token named like an
     element overrides that column (the last repeat wins); Cu and Al named by no token are
     NULL, and both are 0 when the packed field itself is missing or '0'. A missing target
-    is 0 (``missing_targets="zero"``) or stays NULL (``"null"``).
+    is 0 (``missing_targets="zero"``) or stays NULL (``"null"``). Category codes come from
+    ``dictionary``, by default that of the sheet itself; values it lacks are NULL. ``keep`` names
+    further columns to pass on.
     """
     if missing_targets not in ("zero", "null"):
         raise ValueError(f"missing_targets must be 'zero' or 'null', not {missing_targets!r}")
-    # The dictionary is read once per category column: materialize it once.
-    dictionary = cut_lineage(build_dictionary(sheet, CATEGORY_COLUMNS))
+    if dictionary is None:
+        # It is read once per category column: materialize it once.
+        dictionary = cut_lineage(build_dictionary(sheet, CATEGORY_COLUMNS))
     rows = with_tokens(sheet)
     if not lenient:
         rows = rows.where(row_is_readable())
@@ -141,9 +150,9 @@ def sheet_features(sheet: DataFrame, lenient: bool = False, missing_targets: str
         cols += [number_or_zero(t).alias(t) for t in SHEET_TARGETS]
     else:
         cols += [F.when(~is_missing_cell(t), number_or_zero(t)).alias(t) for t in SHEET_TARGETS]
-    parsed = rows.select(*cols)
+    parsed = rows.select(*cols, *keep)
     coded = apply_codes(parsed, dictionary, CATEGORY_COLUMNS)
-    return coded.select(*PREPARED_COLUMNS)
+    return coded.select(*PREPARED_COLUMNS, *keep)
 
 
 def prepared_table(sheet: DataFrame) -> DataFrame:
@@ -211,7 +220,12 @@ def element_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def element_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final amount of every element of each readable row, tokens overriding the columns."""
-    sheet = with_tokens(load_sheet(spark, data_dir))
+    return element_amounts(load_sheet(spark, data_dir))
+
+
+def element_amounts(sheet: DataFrame) -> DataFrame:
+    """``(row_no, element, amount, from_token)`` for every element that a readable row has or names."""
+    sheet = with_tokens(sheet)
     sheet = sheet.where(row_is_readable())
     last = last_of_each_name(F.col(TOKENS))
     no_other = is_missing_field(OTHER_COLUMN)
@@ -242,6 +256,33 @@ def element_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_wide_elements(sheet: DataFrame, path: str, max_elements: int = 5000) -> None:
+    """Write one row per readable sheet row and one column for each element named anywhere in the sheet.
+
+    A column is called by its number and the element's exact name, such as ``3_Cu``, so that names
+    that differ only in case, and an empty one, stay apart. More than ``max_elements`` names are an error.
+    """
+    amounts = store(element_amounts(sheet), "element-amounts")
+    names = sorted(r.element for r in amounts.select("element").distinct().limit(max_elements + 1).collect())
+    if len(names) > max_elements:
+        raise ValueError(f"the sheet names more than {max_elements} elements")
+    wide = amounts.groupBy("row_no").pivot("element", names).agg(F.first("amount"))
+    wide.toDF("row_no", *[f"{i}_{n}" for i, n in enumerate(names)]).write.parquet(path)
+
+
+def wide_element_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the sheet's composition with a column for each element, and describe the columns as read back."""
+    path = path or scratch_path(spark, "wide-elements")
+    write_wide_elements(load_sheet(spark, data_dir), path)
+    wide = spark.read.parquet(path)
+    rows = []
+    for name in wide.columns[1:]:
+        amount = F.col("`" + name.replace("`", "``") + "`")
+        parts = {"element": F.lit(name.split("_", 1)[1]), "n_rows": F.count(F.lit(1)), "n_filled": F.count(amount), "min_amount": F.min(amount), "max_amount": F.max(amount)}
+        rows.append(F.struct(*[v.alias(k) for k, v in parts.items()]))
+    return wide.agg(F.array(*rows).alias("rows")).select(F.inline("rows")) if rows else spark.createDataFrame([], "element string, n_rows long, n_filled long, min_amount double, max_amount double")
+
+
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code dictionary of each category column, by first appearance in sheet order."""
     return build_dictionary(load_sheet(spark, data_dir), CATEGORY_COLUMNS)
@@ -360,3 +401,7 @@ SELECT row_no, element, amount, true AS from_token FROM last_
 UNION ALL SELECT c.row_no, c.element, c.amount, false FROM cols c
   WHERE NOT EXISTS (SELECT 1 FROM last_ l WHERE l.row_no = c.row_no AND l.element = c.element)
 {" ".join(f"UNION ALL SELECT row_no, '{e}', 0.0, false FROM r WHERE {_OTHER_MISSING}" for e in EXTRA_ELEMENTS)}"""
+
+WIDE_ELEMENT_TABLE_SQL = f"""WITH e AS ({ELEMENT_VALUES_SQL})
+SELECT element, (SELECT count(DISTINCT row_no) FROM e) AS n_rows, count(*) AS n_filled, min(amount) AS min_amount, max(amount) AS max_amount
+FROM e GROUP BY element"""

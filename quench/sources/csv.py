@@ -11,11 +11,12 @@ characters GBK cannot encode are written as '?'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from quench.operators.indexing import dense_index
+from quench.session import store
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 LEGACY_CHARSETS = "spark.sql.legacy.javaCharsets"
@@ -134,6 +135,24 @@ def write_csv_with_index(df: DataFrame, path: str, order_by: str, encoding: str
     write_csv(numbered.select("_index", *[F.col(f"`{c}`") for c in df.columns]).toDF("", *df.columns), path, encoding)
 
 
+def read_csv_in_order(spark: SparkSession, path: str, schema: StructType | str, encoding: str = "UTF-8") -> DataFrame:
+    """Add ``position``, the number of each data line from 0, through the files in the order of their names.
+
+    Cells hold no line breaks, so that Spark may cut the files anywhere. A cut's lines are numbered
+    as they are read, and start where the counts of the cuts before it end; nothing is sorted.
+    """
+    enable_charset(spark, encoding)
+    lines = spark.read.schema(schema).options(**_options(encoding)).option("recursiveFileLookup", "true").csv(path)
+    place = {"_file": F.col("_metadata.file_path"), "_cut": F.col("_metadata.file_block_start"), "_line": F.monotonically_increasing_id()}
+    # Stored once, so that both steps below see the same numbers.
+    read = store(lines.select("*", *[c.alias(n) for n, c in place.items()]), "lines")
+    cuts = read.groupBy("_file", "_cut").agg(F.min("_line").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = Window.orderBy("_file", "_cut").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cuts.select("_file", "_cut", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    numbered = read.join(starts, ["_file", "_cut"])
+    return numbered.withColumn("position", F.col("_line") + F.col("_shift")).drop(*place, "_shift")
+
+
 def drop_columns_matching(df: DataFrame, prefix: str = "Unnamed") -> DataFrame:
     """Drop the columns whose name starts with ``prefix`` (blank-headed index columns)."""
     keep = [c for c in df.columns if not c.startswith(prefix)]
