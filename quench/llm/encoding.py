@@ -8,6 +8,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
 #: How byte-level BPE cuts a text into words before merging; merges never cross a cut.
@@ -44,6 +45,11 @@ class ByteBpe:
         self._bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self._ranks = ranks
 
+    @functools.cached_property
+    def piece_table(self) -> pa.Array:
+        """The bytes of each id, at its place."""
+        return pa.array([self.pieces.get(i, b"") for i in range(max(self.pieces) + 1)], pa.binary())
+
     @functools.cached_property
     def _space_bpe(self) -> tiktoken.Encoding:
         """Takes a run of white space as one word, however long it is."""

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -23,20 +24,26 @@ BLOCK_CHARS = 12 << 20
 #: Stands between packed words; no UTF-8 text holds this byte.
 BREAK = b"\xff"
 
-Split = Callable[[str], list[str]]
+#: Cuts a text into words, which may be UTF-8 bytes.
+Split = Callable[[str], list[str] | list[bytes]]
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
     """Runs of rows with a number that a rerun of the task gives them again."""
     numbers, held, size = itertools.count(TaskContext.get().partitionId() << 32), [], 0
     for batch in batches:
-        for at in range(batch.num_rows):
-            chars = len(batch.column("text")[at].as_py() or "")
-            if held and size + chars > BLOCK_CHARS:
+        ends = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            before = int(ends[at - 1]) if at else 0
+            end = int(np.searchsorted(ends, before + BLOCK_CHARS - size, "right"))
+            if end <= at and held:
                 yield next(numbers), pa.Table.from_batches(held)
                 held, size = [], 0
-            held.append(batch.slice(at, 1))
-            size += chars
+                continue
+            end = max(end, at + 1)
+            held.append(batch.slice(at, end - at))
+            size, at = size + int(ends[end - 1]) - before, end
     if held:
         yield next(numbers), pa.Table.from_batches(held)
 

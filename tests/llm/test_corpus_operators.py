@@ -235,3 +235,11 @@ def test_context_counts_are_exact_however_many_there_are(docs):
                 assert counts == [sum(c for b, c in after[n, bytes(before)] if b >> 8 - k == byte >> 8 - k) for k in range(9)]
                 checked.add((n, bytes(before), byte))
     assert checked == set(seen)
+
+
+def test_words_of_plain_texts_are_those_of_the_pattern():
+    rng = np.random.default_rng(6)
+    for _ in range(20_000):
+        text = "".join(rng.choice(list("ab  \n\n\t\xa0\0é."), size=rng.integers(0, 9)))
+        assert bpe.split_words(text) == bpe.WORD.findall(text), repr(text)
+    assert bpe.split_words("a b\nc d. ") == ["a", " b", "\n", "c", " d.", " "]
