@@ -16,11 +16,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quench.llm.common import quoted, read_documents
+from quench.llm.wordtable import pack_counts, pack_sorted, unpack_counts, unpack_sorted
 from quench.operators.joins import fits_broadcast, join_unique
 from quench.session import store
 
@@ -117,25 +117,6 @@ def _edges(prints: np.ndarray, buckets: int) -> list[int]:
     return np.append(np.searchsorted(prints, limits), len(prints)).tolist()
 
 
-def _pack_sorted(prints: np.ndarray) -> bytes:
-    """Sorted numbers as steps, byte by byte of each, so that the many empty bytes stand together."""
-    return zstandard.compress(np.diff(prints, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack_sorted(data: bytes) -> np.ndarray:
-    steps = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T
-    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
-
-
-def _pack_counts(counts: np.ndarray) -> bytes:
-    kind = np.min_scalar_type(int(counts.max()))
-    return bytes([kind.itemsize]) + zstandard.compress(counts.astype(kind).tobytes(), 1)
-
-
-def _unpack_counts(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data[1:]), f"u{data[0]}").astype(np.int64)
-
-
 def frequent_phrases(docs: DataFrame, group: Column, min_count: int, longest: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(group, phrase, count)`` of all phrases of up to ``longest`` words that texts of one group hold ``min_count`` times or more.
 
@@ -157,19 +138,19 @@ def frequent_phrases(docs: DataFrame, group: Column, min_count: int, longest: in
         for size in range(1, longest + 1):
             prints, counts = block.count_prints(size)
             edges = _edges(prints, buckets)
-            asked += [(size * buckets + i, _pack_sorted(prints[a:b]), _pack_counts(counts[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+            asked += [(size * buckets + i, pack_sorted(prints[a:b]), pack_counts(counts[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
         number = pa.array([table.column("block")[0].as_py()] * len(asked), pa.int64())
         return pa.table([number, *(pa.array(c, k) for c, k in zip(zip(*asked), (pa.int64(), pa.binary(), pa.binary())))], names=["block", "bucket", "prints", "counts"])
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [_unpack_sorted(p.as_py()) for p in table.column("prints")]
-        prints, counts = np.concatenate(asked), np.concatenate([_unpack_counts(c.as_py()) for c in table.column("counts")])
+        asked = [unpack_sorted(p.as_py()) for p in table.column("prints")]
+        prints, counts = np.concatenate(asked), np.concatenate([unpack_counts(c.as_py()) for c in table.column("counts")])
         order = np.argsort(prints)
         ranked = prints[order]
         first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
         often = ranked[first[np.add.reduceat(counts[order], first) >= min_count]]
         told = [np.intersect1d(p, often, assume_unique=True) for p in asked]
-        answers = pa.array([_pack_sorted(p) if len(p) else None for p in told], pa.binary())
+        answers = pa.array([pack_sorted(p) if len(p) else None for p in told], pa.binary())
         return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "prints": answers}).filter(pc.is_valid(answers))
 
     def materialize(texts: pa.Table, told: pa.Table) -> pa.Table:
@@ -177,20 +158,20 @@ def frequent_phrases(docs: DataFrame, group: Column, min_count: int, longest: in
         names = [CUT + n.encode() for n in block.names]
         totals = block.word_counts()
         # The sums of words go into buckets below zero, as phrases without words.
-        found = [(-1 - number % parts, BREAK.join(names), _pack_counts(np.array(list(totals.values()))))]
+        found = [(-1 - number % parts, BREAK.join(names), pack_counts(np.array(list(totals.values()))))]
         wanted = dict(sorted(zip(told.column("bucket").to_pylist(), told.column("prints"))))
         for size in range(1, longest + 1):
-            own = [_unpack_sorted(p.as_py()) for i, p in wanted.items() if i // buckets == size]
+            own = [unpack_sorted(p.as_py()) for i, p in wanted.items() if i // buckets == size]
             prints, places, counts = block.phrases_among(np.concatenate(own) if own else np.zeros(0, np.uint64), size)
             texts = [b" ".join(block.words[at : at + size]) + names[g] for at, g in zip(places.tolist(), block.group[places].tolist())]
             edges = _edges(prints, buckets)
-            found += [(size * buckets + i, BREAK.join(texts[a:b]), _pack_counts(counts[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+            found += [(size * buckets + i, BREAK.join(texts[a:b]), pack_counts(counts[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
         return pa.table([pa.array(c, k) for c, k in zip(zip(*found), (pa.int64(), pa.binary(), pa.binary()))], names=["bucket", "phrases", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
         sums: Counter[bytes] = Counter()
         for phrases, counts in zip(table.column("phrases"), table.column("counts")):
-            for phrase, count in zip(phrases.as_py().split(BREAK), _unpack_counts(counts.as_py()).tolist()):
+            for phrase, count in zip(phrases.as_py().split(BREAK), unpack_counts(counts.as_py()).tolist()):
                 sums[phrase] += count
         kept = [(*key.split(CUT), n) for key, n in sums.items() if n >= min_count or key.startswith(CUT)]
         phrases, groups, counts = zip(*kept) if kept else ((), (), ())

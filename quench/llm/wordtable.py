@@ -28,6 +28,37 @@ BREAK = b"\xff"
 Split = Callable[[str], list[str] | list[bytes]]
 
 
+def _pack_bytes(numbers: np.ndarray) -> bytes:
+    """The first byte of all numbers, then the second of all, so that the many empty ones stand together."""
+    return zstandard.compress(numbers.reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
+
+
+def _unpack_bytes(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def pack_sorted(numbers: np.ndarray) -> bytes:
+    """Sorted unsigned 64-bit numbers as the steps between them."""
+    return _pack_bytes(np.diff(numbers, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    """What ``pack_sorted`` packed."""
+    return np.cumsum(_unpack_bytes(data, "u8"), dtype=np.uint64)
+
+
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Numbers from 0, mostly small."""
+    kind = np.min_scalar_type(int(counts.max(initial=0)))
+    return bytes([kind.itemsize]) + _pack_bytes(np.ascontiguousarray(counts, kind))
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    """What ``pack_counts`` packed, in a row."""
+    return _unpack_bytes(data[1:], f"u{data[0]}").astype(np.int64)
+
+
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
     """Runs of rows with a number that a rerun of the task gives them again."""
     numbers, held, size = itertools.count(TaskContext.get().partitionId() << 32), [], 0
@@ -40,6 +71,7 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
             if end <= at and held:
                 yield next(numbers), pa.Table.from_batches(held)
                 held, size = [], 0
+                pa.default_memory_pool().release_unused()
                 continue
             end = max(end, at + 1)
             held.append(batch.slice(at, end - at))
@@ -153,6 +185,7 @@ def finish_texts(docs: DataFrame, answers: DataFrame, split: Split, buckets: int
         if [len(v) for v in values] != [b - a for _, a, b in words.buckets()]:
             raise ValueError("the texts changed between two reads: store them before looking up their words")
         columns = finish(texts, words, pa.concat_arrays(values) if values else None, *others)
+        pa.default_memory_pool().release_unused()
         return pa.table(dict(zip(names, [rows.column("id"), *columns])))
 
     answers = answers.select("block", "bucket", "answer")
