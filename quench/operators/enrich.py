@@ -28,6 +28,7 @@ class Dimension:
     key_alias: str
     attributes: list[str]
     broadcast: bool
+    rows: int
 
 
 def dimension(
@@ -60,7 +61,7 @@ def dimension(
     dim = dim.select(key_alias, *[F.col(f"`{n}`").alias(o) for n, o in zip(names, out_names)])
     dim = dim.withColumn(f"_{lookup}_found", F.lit(True))
     small = broadcast_max_bytes is not None and 0 < broadcast_max_bytes and profile.size_bound <= broadcast_max_bytes
-    return Dimension(lookup, key_columns, dim, key_alias, out_names, small)
+    return Dimension(lookup, key_columns, dim, key_alias, out_names, small, profile.rows)
 
 
 def join_dimension(facts: DataFrame, dim: Dimension, matched_column: str | None = None) -> DataFrame:

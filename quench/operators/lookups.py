@@ -118,6 +118,25 @@ def lookup_entries(raw: DataFrame, header_key: str = HEADER_KEY) -> DataFrame:
     return winning_rows(raw, header_key).where(~F.col("empty")).select("lookup_key", "entry_no", "values")
 
 
+def entry_changes(raw: DataFrame, late: DataFrame, header_key: str = HEADER_KEY) -> DataFrame:
+    """Keys whose entry differs once the rows of ``late`` have joined those of ``raw``: ``(lookup_key, change)``.
+
+    ``change`` is 'added', 'removed' (the winning late row is NULL or empty) or 'changed'. A late row
+    with a lower entry_no than one already there changes nothing.
+    """
+    columns = ["lookup_key", "entry_no", "values"]
+    rows = raw.select(*columns, F.lit(False).alias("late")).unionByName(late.select(*columns, F.lit(True).alias("late")))
+    entry = F.struct("entry_no", "values")
+    states = rows.where(F.col("lookup_key") != header_key).groupBy("lookup_key").agg(
+        F.max(F.when(~F.col("late"), entry))["values"].alias("before"), F.max(entry)["values"].alias("after")
+    )
+    had, has = (F.coalesce(F.size(c) > 0, F.lit(False)) for c in ("before", "after"))
+    change = (
+        F.when(~had & has, "added").when(had & ~has, "removed").when(had & has & ~F.col("before").eqNullSafe(F.col("after")), "changed")
+    )
+    return states.select("lookup_key", change.alias("change")).where("change IS NOT NULL")
+
+
 def attribute_table(
     raw: DataFrame,
     names: list[str] | None = None,

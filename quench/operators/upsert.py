@@ -1,53 +1,26 @@
-"""An upsert table holding the current version of each key, maintained batch by batch.
+"""A table of the current version of each key, to which batches append what changed.
 
-The table lives in a folder with two Parquet tables, both partitioned by a hash bucket of
-the key:
+A merge writes the batch's own rows and nothing else, so it costs what the batch costs, however
+large the table is. Which version of a key counts is settled on reading: the greatest one, whatever
+the order of the batches. A batch that is merged again changes nothing.
 
-- ``current``: one row per key, the row with the greatest version column, plus the number
-  of distinct versions and of stored copies seen for the key;
-- ``log``: one row per key, version and merged batch, with the batch's copy count.
+The folder holds two Parquet tables, with a subfolder for each batch:
 
-The bucket count is fixed when the table is created and stored beside it (``buckets``): a
-given count, or one sized from the first batch so a bucket holds about
-``DEFAULT_ROWS_PER_BUCKET`` rows. A stream whose first micro-batch is small should name a
-count sized for the table it will grow into.
+- ``rows``: of each key in the batch the row with the greatest version;
+- ``copies``: how often the batch had each key and version (left out with ``counted=False``).
 
-A merge reads only the buckets its batch touches (partition pruning), recomputes them,
-stages the result in a fresh folder and swaps those buckets in with a dynamic partition
-overwrite; other buckets are not rewritten. Merging the same batch id again replaces its
-own log rows, so a replayed batch changes nothing; a later version replaces an earlier one
-and an earlier one never replaces a later one, so batches may arrive in any order.
+Reading shuffles the changes by key. After many batches ``compact`` writes a copy without replaced rows.
 """
 
 from __future__ import annotations
 
-import math
-import uuid
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quench.operators.versions import current_versions
 
-# Fewest buckets of a table; more are taken when the first batch is large.
-DEFAULT_BUCKETS = 64
-MAX_BUCKETS = 16384
-DEFAULT_ROWS_PER_BUCKET = 4_000_000
-
-
-def buckets_for_rows(rows: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
-    """The power of two of buckets, between DEFAULT_BUCKETS and MAX_BUCKETS, holding ``rows`` at about ``rows_per_bucket`` each."""
-    need = max(1, math.ceil(rows / max(1, rows_per_bucket)))
-    n = DEFAULT_BUCKETS
-    while n < need and n < MAX_BUCKETS:
-        n *= 2
-    return n
-
-
-def bucket_of(key: str | Column, n_buckets: int) -> Column:
-    key = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -57,135 +30,54 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedTable:
-    """The current version of every key, upserted from batches of rows."""
+    """The current version of every key, upserted from batches of rows with the same columns."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        key: str = "specimen_id",
-        version: str = "recorded_at",
-        n_buckets: int | None = None,
-        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+        self, spark: SparkSession, root: str, key: str = "specimen_id", version: str = "recorded_at", counted: bool = True
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.version = version
-        self.n_buckets = n_buckets
-        self.rows_per_bucket = rows_per_bucket
-
-    @property
-    def current_path(self) -> str:
-        return f"{self.root}/current"
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/log"
-
-    @property
-    def buckets_path(self) -> str:
-        return f"{self.root}/buckets"
-
-    def _bucket_count(self, batch: DataFrame, fresh: bool) -> int:
-        """The table's stored bucket count; for a new table, the given or batch-sized one, stored."""
-        if _exists(self.spark, self.buckets_path):
-            stored = int(self.spark.read.parquet(self.buckets_path).first()["n_buckets"])
-            if self.n_buckets is not None and self.n_buckets != stored:
-                raise ValueError(f"the table at {self.root} has {stored} buckets, not {self.n_buckets}")
-            self.n_buckets = stored
-            return stored
-        if not fresh:
-            # A table written without a stored count uses the default one.
-            self.n_buckets = self.n_buckets or DEFAULT_BUCKETS
-            return self.n_buckets
-        if self.n_buckets is None:
-            self.n_buckets = buckets_for_rows(batch.count(), self.rows_per_bucket)
-        self.spark.createDataFrame([(self.n_buckets,)], "n_buckets int").coalesce(1).write.mode("overwrite").parquet(
-            self.buckets_path
-        )
-        return self.n_buckets
-
-    def _read(self, path: str, buckets: list[int] | None) -> DataFrame | None:
-        if not _exists(self.spark, path):
+        self.counted = counted
+
+    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+        """Append ``batch``; False if a batch of this id is there already."""
+        folder = f"batches/{quote(str(batch_id), safe='')}"
+        if _exists(self.spark, f"{self.root}/rows/{folder}/_SUCCESS"):
+            return False
+        # What an interrupted merge left stays: reading takes equal rows of a batch once.
+        if self.counted:
+            copies = batch.groupBy(self.key, self.version).agg(F.count(F.lit(1)).alias("copies"))
+            copies.withColumn("batch_id", F.lit(str(batch_id))).write.mode("append").parquet(f"{self.root}/copies/{folder}")
+        current_versions(batch, self.key, self.version).write.mode("append").parquet(f"{self.root}/rows/{folder}")
+        return True
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.option("recursiveFileLookup", True).parquet(f"{self.root}/{name}")
+
+    def _copies(self) -> DataFrame:
+        return self._read("copies").groupBy(self.key, self.version, "batch_id").agg(F.max("copies").alias("copies"))
+
+    def current(self) -> DataFrame | None:
+        """The current row of each key, if counted with ``n_versions`` and ``n_copies``; None before any merge."""
+        if not _exists(self.spark, f"{self.root}/rows"):
             return None
-        df = self.spark.read.parquet(path)
-        if buckets is not None:
-            df = df.where(F.col("bucket").isin(buckets))
-        return df
-
-    def current(self, buckets: list[int] | None = None) -> DataFrame | None:
-        """The curated rows (with ``n_versions``, ``n_copies`` and ``bucket``), or None before any merge."""
-        return self._read(self.current_path, buckets)
-
-    def merge(self, batch: DataFrame, batch_id: str) -> list[int]:
-        """Upsert ``batch``; returns the buckets it touched."""
-        k, v = self.key, self.version
-        fresh = not _exists(self.spark, self.log_path) and not _exists(self.spark, self.current_path)
-        b = batch.withColumn("bucket", bucket_of(k, self._bucket_count(batch, fresh)))
-        log_new = (
-            b.groupBy("bucket", k, v)
-            .agg(F.count(F.lit(1)).cast("long").alias("copies"))
-            .withColumn("batch_id", F.lit(str(batch_id)))
+        rows = current_versions(self._read("rows"), self.key, self.version)
+        if not self.counted:
+            return rows
+        counts = self._copies().groupBy(self.key).agg(
+            F.countDistinct(self.version).cast("int").alias("n_versions"), F.sum("copies").cast("int").alias("n_copies")
         )
-        latest_new = current_versions(b, k, v)
-        if fresh:
-            return self._create(log_new, latest_new)
-        touched = sorted(r["bucket"] for r in log_new.select("bucket").distinct().collect())
-        if not touched:
-            return []
-
-        old_log = self._read(self.log_path, touched)
-        log = log_new
-        if old_log is not None:
-            kept = old_log.join(log_new.select(k, v, "batch_id"), [k, v, "batch_id"], "left_anti")
-            log = kept.unionByName(log_new)
-        counts = _version_counts(log, k, v)
-        old_cur = self._read(self.current_path, touched)
-        latest = latest_new
-        if old_cur is not None:
-            latest = current_versions(old_cur.drop("n_versions", "n_copies").unionByName(latest_new), k, v)
-        cur = latest.join(counts, k)
-
-        stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        _write_buckets(log, f"{stage}/log", "overwrite")
-        _write_buckets(cur, f"{stage}/current", "overwrite")
-        for name, path in (("log", self.log_path), ("current", self.current_path)):
-            replace_buckets(self.spark.read.parquet(f"{stage}/{name}"), path)
-        return touched
-
-    def _create(self, log_new: DataFrame, latest_new: DataFrame) -> list[int]:
-        """First merge into an empty table: nothing is read back, so both tables are written in place.
-
-        The log is written first; the version counts and the touched buckets are then read
-        from it rather than aggregated from the batch again.
-        """
-        k, v = self.key, self.version
-        _write_buckets(log_new, self.log_path, "overwrite")
-        log = self.spark.read.parquet(self.log_path)
-        _write_buckets(latest_new.join(_version_counts(log, k, v), k), self.current_path, "overwrite")
-        return sorted(r["bucket"] for r in log.select("bucket").distinct().collect())
-
-
-def _version_counts(log: DataFrame, k: str, v: str) -> DataFrame:
-    """Per key: distinct versions and stored copies, from the log's per-version copy counts."""
-    return log.groupBy(k).agg(
-        F.countDistinct(v).cast("int").alias("n_versions"), F.sum("copies").cast("int").alias("n_copies")
-    )
-
+        return rows.join(counts, self.key)
 
-def _write_buckets(df: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
-    """Write ``df`` partitioned by bucket, rows of a bucket gathered into few writer tasks.
+    def compact(self, root: str) -> VersionedTable:
+        """Write the table without replaced rows to the new folder ``root`` and return it.
 
-    The rebalance hint clusters rows by bucket, and adaptive execution splits a partition
-    that grows too large into several tasks, so a big bucket never lands in one task.
-    """
-    writer = df.hint("rebalance", "bucket").write.mode(mode)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("bucket").parquet(path)
-
-
-def replace_buckets(df: DataFrame, path: str) -> None:
-    """Overwrite exactly the ``bucket`` partitions present in ``df`` under ``path``."""
-    _write_buckets(df, path, "overwrite", dynamic=True)
+        Batches merged here may be merged there again without effect. This table stays as it is.
+        """
+        table = VersionedTable(self.spark, root, self.key, self.version, self.counted)
+        if self.counted:
+            self._copies().write.parquet(f"{table.root}/copies/compacted")
+        current_versions(self._read("rows"), self.key, self.version).write.parquet(f"{table.root}/rows/compacted")
+        return table

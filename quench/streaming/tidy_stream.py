@@ -1,14 +1,13 @@
 """Keep the per-target enriched tables current while measurements arrive as a stream.
 
-``specimens`` is read with Structured Streaming; each micro-batch is upserted into a
-:class:`~quench.operators.upsert.VersionedTable` (current version per specimen, corrections
-and late rows included, repeats ignored), and the tidy rows of every bucket the batch
-touched are recomputed from those current versions and swapped in. A correction therefore
-replaces all earlier rows of its specimen, and a target missing from the newer version
-disappears. The lookups are static: their deduplicated dimension tables are built once.
+``specimens`` is read with Structured Streaming; each micro-batch is enriched and appended to
+:class:`~quench.streaming.published.PublishedTargets`, so that it costs what the batch costs. Which
+version of a specimen counts is settled on reading: a correction replaces all earlier rows of
+its specimen, however late they arrive, and a target missing from the newer version disappears.
+The lookups are static: their deduplicated dimension tables are built once.
 
 The stream's checkpoint records which files each batch read; a restart replays an
-unfinished batch with the same batch id, and the upsert is idempotent per batch id, so
+unfinished batch with the same batch id, and merging is idempotent per batch id, so
 rows are neither lost nor counted twice.
 """
 
@@ -18,11 +17,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quench.operators.upsert import VersionedTable, replace_buckets
-from quench.plans.tidy import TIDY_BY_TARGET_SQL, enrich_specimens, load_lookups, specimen_dimensions
-from quench.operators.reshape import split_by_target
-from quench.schema import SPECIMEN_TARGETS
+from quench.operators.upsert import VersionedTable
+from quench.plans.tidy import TIDY_BY_TARGET_SQL, load_lookups
 from quench.session import scratch_path
+from quench.streaming.published import PublishedTargets
 
 STREAM_COLUMNS = [
     "specimen_id",
@@ -59,50 +57,28 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-class TidyStreamSink:
-    """``foreachBatch`` target: upsert the batch, then rebuild the tidy rows of the touched buckets."""
-
-    def __init__(self, spark: SparkSession, root: str, lookups: dict[str, DataFrame], n_buckets: int | None = None):
-        self.versions = VersionedTable(spark, f"{root}/versions", n_buckets=n_buckets)
-        self.tidy_path = f"{root}/tidy"
-        self.lookups = lookups
-        # Lookups are static: deduplicate, measure and cache them once for every micro-batch.
-        self.dimensions = specimen_dimensions(lookups)
-        for dim in self.dimensions:
-            dim.table.persist()
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.versions.merge(batch, str(batch_id))
-        if not touched:
-            return
-        current = self.versions.current(touched).drop("n_versions", "n_copies")
-        enriched = enrich_specimens(current, self.lookups, self.dimensions)
-        tidy = split_by_target(enriched, SPECIMEN_TARGETS, drop="missing")
-        # A row without a specimen marks each touched bucket, so that one with no rows left is replaced too.
-        marks = self.versions.spark.createDataFrame([(b,) for b in touched], "bucket int")
-        rows = tidy.select(*STREAM_COLUMNS, "bucket").unionByName(marks, allowMissingColumns=True)
-        replace_buckets(rows, self.tidy_path)
-
-
 def run_tidy_stream(
     spark: SparkSession,
     specimens_path: str,
     lookups: dict[str, DataFrame],
     root: str,
     max_files_per_trigger: int | None = None,
-    n_buckets: int | None = None,
 ) -> DataFrame:
     """Process every file available now (then stop) and return the tidy table as it stands."""
-    sink = TidyStreamSink(spark, root, lookups, n_buckets)
+    published = PublishedTargets(spark, f"{root}/published", lookups)
+    for dim in published.dimensions:
+        dim.table.persist()
     stream = specimen_stream(spark, specimens_path, max_files_per_trigger)
     query = (
         stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
-        .foreachBatch(sink)
+        .foreachBatch(lambda batch, batch_id: published.add_specimens(batch, str(batch_id)))
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(sink.tidy_path).where("specimen_id IS NOT NULL").select(*STREAM_COLUMNS)
+    for dim in published.dimensions:
+        dim.table.unpersist()
+    return published.by_target().select(*STREAM_COLUMNS)
 
 
 def stream_tidy_by_target(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -118,7 +94,7 @@ def merge_specimen_versions(spark: SparkSession, data_dir: str, root: str | None
     table = VersionedTable(spark, root)
     specimens = spark.read.parquet(f"{data_dir.rstrip('/')}/specimens.parquet")
     table.merge(specimens, "full")
-    return table.current().drop("bucket")
+    return table.current()
 
 
 # Each query's result stated independently as DuckDB SQL over the tables registered under their names (used by the tests).
