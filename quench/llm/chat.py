@@ -33,7 +33,8 @@ SQL_FORMATTED = (
     "formatted string, loss_spans array<struct<start:long,end:long>>, "
     "attachments array<struct<number:int,type:string,ref:string,tokens:long>>, expanded_tokens long"
 )
-TURN = re.compile(r"<turn ((?:[^\\<>]|\\.)*)>((?:[^\\<]|\\.|<(?!/turn>))*)</turn>\n", re.DOTALL)
+# Possessive repeats, as the pattern never has to step back: otherwise each character of a long text takes memory.
+TURN = re.compile(r"<turn ((?:[^\\<>]++|\\.)*+)>((?:[^\\<]++|\\.|<(?!/turn>))*+)</turn>\n", re.DOTALL)
 
 
 def escape(text: str) -> str:
