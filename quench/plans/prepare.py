@@ -103,7 +103,7 @@ def quarantined_rows(sheet: DataFrame) -> DataFrame:
 
 def write_quarantine(sheet: DataFrame, path: str) -> None:
     """Write the quarantined rows, whole, as a Parquet table."""
-    quarantined_rows(sheet).write.mode("overwrite").parquet(path)
+    quarantined_rows(sheet).write.parquet(path)
 
 
 # ---------------------------------------------------------------- features and targets

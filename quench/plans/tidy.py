@@ -271,7 +271,7 @@ def load_lookup_tables(spark: SparkSession, data_dir: str, report_path: str | No
     n_repeated = count_repeated_keys(lookups)
     if n_repeated:
         report_path = report_path or scratch_path(spark, "repeated-lookup-keys")
-        repeated_lookup_entries(spark, data_dir).write.mode("overwrite").parquet(report_path)
+        repeated_lookup_entries(spark, data_dir).write.parquet(report_path)
         log.warning("%d lookup keys are stored more than once, see %s; the highest entry_no of each is loaded", n_repeated, report_path)
     parts = [long_attributes(lookups[name], name) for name in LOOKUP_ORDER]
     out = parts[0]
