@@ -126,7 +126,7 @@ def near_links(fingerprints: DataFrame, max_bits: int = 4, large_entry: int = LA
     close = F.bit_count(x) <= max_bits
     if not crowded:
         close = close & _first_meeting(segments, x, F.col("a.bit"))
-    links = rare.alias("a").join(rare.alias("b"), meet & close).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
+    links = rare.alias("a").join(rare.alias("b").hint("merge"), meet & close).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
     if crowded:
         blocks = F.ceil(F.col("count") / block).cast("int")
         own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
@@ -153,10 +153,11 @@ def group_near_copies(
     rows = store(with_fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     distinct = store(rows.groupBy("fp").agg(F.min("id").alias("first_id")), "fingerprints")
     nodes = connected_components(near_links(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    labelled = distinct.join(nodes, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    # Merge joins, as a table that is broadcast is first built in the driver's memory.
+    labelled = distinct.join(nodes.hint("merge"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = labelled.join(least, "component").select("fp", "component_id")
-    return rows.join(groups, "fp").select(
+    groups = labelled.join(least.hint("merge"), "component").select("fp", "component_id")
+    return rows.join(groups.hint("merge"), "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -68,6 +68,20 @@ def test_exact_copies_even_where_digests_collide(docs, empty, digest):
     assert exact_dedup.find_copies(empty).count() == 0
 
 
+def test_links_are_found_once_and_nothing_is_broadcast(spark, docs):
+    calls = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            calls.add(batch.num_rows)
+            yield batch
+
+    links = spark.createDataFrame([(1, 2), (2, 3), (7, 7)], "a long, b long").mapInArrow(count, "a long, b long")
+    assert {(r.node, r.component) for r in connected_components(links).collect()} == {(1, 1), (2, 1), (3, 1), (7, 7)}
+    assert calls.value == 3
+    assert "Broadcast" not in simhash.group_near_copies(docs)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fingerprints_and_components(docs, empty):
     found = {r.doc_id: r for r in simhash.group_near_copies(docs).collect()}
     prints = np.array([simhash.fingerprint(TEXTS[i]) for i in range(len(TEXTS))], dtype=np.uint64)
