@@ -52,7 +52,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     rows = docs.withColumn(key, F.struct(F.col("doc_id").isNull().alias("no_id"), _row_key().alias("row")))
     groups = simhash.group_near_copies(rows, id_col=key, shingle=4, max_bits=4)
     gone = groups.where(F.col(key) != F.col("component_id")).select(key)
-    return rows.join(gone, key, "left_anti").drop(key)
+    # A merge join, as the ids to drop may be too many for the driver, which builds what is broadcast.
+    return rows.join(gone.hint("merge"), key, "left_anti").drop(key)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

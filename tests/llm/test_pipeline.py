@@ -47,6 +47,11 @@ def test_one_row_of_each_text_stays(spark, docs):
     assert kept.columns == docs.columns
 
 
+def test_near_copies_are_dropped_without_a_broadcast(spark, docs):
+    plan = corpus_pipeline.drop_near_copies(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+
+
 def test_one_document_of_each_near_group_stays(spark, docs):
     unique = corpus_pipeline.drop_exact_copies(spark, docs, "")
     rows = rows_of(unique)
