@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quench.functions.keys import composite_key
-from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, join_unique
+from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, HEAVY_SHARE, fits_broadcast, heavy_keys, join_unique
 from quench.operators.lookups import LookupProfile, attribute_table, lookup_profiles
 from quench.schema import LOOKUP_KEYS, LOOKUP_ORDER, NUMERIC_LOOKUPS
+from quench.session import store
+
+#: Column with all lookup key columns of a row as one text.
+KEYS = "_lookup_keys"
 
 
 @dataclass
@@ -64,19 +68,60 @@ def dimension(
     return Dimension(lookup, key_columns, dim, key_alias, out_names, small, profile.rows)
 
 
-def join_dimension(facts: DataFrame, dim: Dimension, matched_column: str | None = None) -> DataFrame:
+def join_dimension(facts: DataFrame, dim: Dimension, matched_column: str | None = None, heavy: list | None = None) -> DataFrame:
     """Left-join a dimension by the '-' joined key of its key columns; the row count never changes.
 
-    A dimension too large to broadcast is joined by a shuffle that spreads keys with many rows.
+    A dimension too large to broadcast is joined by a shuffle that spreads keys with many rows
+    (``heavy``, if they are known).
     """
     keyed = facts.withColumn(dim.key_alias, composite_key(*dim.key_columns))
-    joined = join_unique(keyed, dim.table, dim.key_alias, dim.broadcast)
+    joined = join_unique(keyed, dim.table, dim.key_alias, dim.broadcast, heavy)
     found = f"_{dim.lookup}_found"
     if matched_column:
         joined = joined.withColumn(matched_column, F.coalesce(F.col(found), F.lit(False)))
     return joined.drop(dim.key_alias, found)
 
 
+def with_keys(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``KEYS``, which is equal exactly where all ``columns`` are, NULLs included."""
+    # The lengths tell where each part ends, and -1 that it is NULL.
+    return rows.withColumn(KEYS, F.concat_ws(":", *[F.coalesce(F.length(c), F.lit(-1)) for c in columns], *columns))
+
+
+def distinct_keys(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, list]:
+    """The stored table ``(KEYS, columns…, count)`` of the keys that ``rows`` have, and the few with a large share of the rows."""
+    keys = store(with_keys(rows, columns).groupBy(KEYS, *columns).count(), "lookup-keys")
+    total = keys.agg(F.sum("count")).first()[0] or 0
+    return keys, [r[0] for r in keys.where(F.col("count") > HEAVY_SHARE * total).select(KEYS).collect()]
+
+
+def join_to_keys(keys: DataFrame, dimensions: list[Dimension], matched: bool = False) -> DataFrame:
+    """Left-join all dimensions to a stored table of keys, with a flag ``<lookup>_matched`` each if asked."""
+    heavy = {}
+    for d in dimensions:
+        heavy[d.lookup] = [] if d.broadcast else heavy_keys(keys.select(composite_key(*d.key_columns).alias(d.key_alias)), d.key_alias)
+    for d in dimensions:
+        keys = join_dimension(keys, d, f"{d.lookup}_matched" if matched else None, heavy[d.lookup])
+    return keys
+
+
+def join_dimensions(facts: DataFrame, dimensions: list[Dimension], keyed: DataFrame | None = None) -> DataFrame:
+    """Left-join all dimensions; the row count never changes.
+
+    If one is too large to broadcast, they are joined to the distinct keys of the facts first, and
+    what was found to the facts, whose wide rows are thus shuffled once however many lookups there
+    are. ``keyed`` may name other rows with at least the same keys that are cheaper to read.
+    """
+    if all(d.broadcast for d in dimensions):
+        for d in dimensions:
+            facts = join_dimension(facts, d)
+        return facts
+    columns = list(dict.fromkeys(c for d in dimensions for c in d.key_columns))
+    keys, heavy = distinct_keys(facts if keyed is None else keyed, columns)
+    found = store(join_to_keys(keys.drop("count"), dimensions).drop(*columns), "lookup-values")
+    return join_unique(with_keys(facts, columns), found, KEYS, fits_broadcast(found), heavy).drop(KEYS)
+
+
 def attach_lookup(
     facts: DataFrame,
     raw_lookup: DataFrame,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quench.functions.cells import plain_number
 from quench.functions.keys import composite_key
-from quench.operators.enrich import Dimension, attach_lookup, dimension, enrich_available, join_dimension
+from quench.operators.enrich import Dimension, attach_lookup, dimension, enrich_available, join_dimensions
 from quench.operators.indexing import dense_index
 from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES
 from quench.operators.lookups import (
@@ -95,12 +95,13 @@ def specimen_dimensions(
 
 
 def enrich_specimens(
-    specimens: DataFrame, lookups: dict[str, DataFrame], dimensions: list[Dimension] | None = None
+    specimens: DataFrame,
+    lookups: dict[str, DataFrame],
+    dimensions: list[Dimension] | None = None,
+    keyed: DataFrame | None = None,
 ) -> DataFrame:
-    """Attach chemistry (numbers), microstructure and heat treatment (text) to each row."""
-    out = specimens
-    for dim in dimensions or specimen_dimensions(lookups, specimens.columns):
-        out = join_dimension(out, dim)
+    """Attach chemistry (numbers), microstructure and heat treatment (text) to each row; for ``keyed`` see ``join_dimensions``."""
+    out = join_dimensions(specimens, dimensions or specimen_dimensions(lookups, specimens.columns), keyed)
     for name in LOOKUP_ATTRIBUTES:
         if name not in out.columns:
             out = out.withColumn(name, F.lit(None).cast("double" if name in CHEMISTRY_COLUMNS else "string"))
@@ -109,17 +110,24 @@ def enrich_specimens(
 
 def tidy_long(specimens: DataFrame, lookups: dict[str, DataFrame], drop: str = "missing") -> DataFrame:
     """Enriched current specimens, one row per specimen and target that has a value."""
-    current = current_versions(specimens)
-    enriched = enrich_specimens(current, lookups)
+    enriched = enrich_specimens(current_versions(specimens), lookups, keyed=specimens)
     return split_by_target(enriched, SPECIMEN_TARGETS, drop=drop).select(*TIDY_COLUMNS)
 
 
+def stored_tidy_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of all current specimens with their lookups, the targets side by side."""
+    specimens = load_specimens(spark, data_dir)
+    enriched = enrich_specimens(current_versions(specimens), load_lookups(spark, data_dir), keyed=specimens)
+    return store(enriched.select(*SPECIMEN_COLUMNS, *LOOKUP_ATTRIBUTES), "tidy")
+
+
 def tidy_by_target(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Per mechanical property, every current specimen that has a measurement of it, enriched.
 
     Also writes one GBK folder per property under ``path``.
     """
-    tidy = store(tidy_long(load_specimens(spark, data_dir), load_lookups(spark, data_dir), drop="missing"), "tidy")
+    # Stored with the targets side by side, as one row a target repeats all the rest.
+    tidy = split_by_target(stored_tidy_all(spark, data_dir), SPECIMEN_TARGETS).select(*TIDY_COLUMNS)
     write_by_target(tidy, path or scratch_path(spark, "tidy-by-target"))
     return tidy
 
@@ -189,9 +197,7 @@ def tidy_by_target_falsy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tidy_all(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Every current specimen with its three lookups and all five targets side by side, also written to ``path`` in GBK."""
-    current = current_versions(load_specimens(spark, data_dir))
-    enriched = enrich_specimens(current, load_lookups(spark, data_dir))
-    tidy = store(enriched.select(*SPECIMEN_COLUMNS, *LOOKUP_ATTRIBUTES), "tidy")
+    tidy = stored_tidy_all(spark, data_dir)
     write_single_table(tidy, path or scratch_path(spark, "tidy-all"))
     return tidy
 

@@ -43,6 +43,15 @@ def test_tidy_without_broadcast_matches_sql(spark, sf):
     assert_same(got, tidy.TIDY_BY_TARGET_SQL, d)
 
 
+def test_wide_rows_are_shuffled_once_for_all_lookups(spark):
+    d = sf_dir("odd")
+    specimens = tidy.load_specimens(spark, d)
+    lookups = tidy.load_lookups(spark, d)
+    dims = tidy.specimen_dimensions(lookups, specimens.columns, broadcast_max_bytes=None)
+    plan = tidy.enrich_specimens(specimens, lookups, dims)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
 def test_repeated_lookup_entries_match_the_repeated_keys(spark):
     d = sf_dir("odd")
     entries = tidy.repeated_lookup_entries(spark, d).toPandas()
