@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quench.functions.cells import plain_number
 from quench.functions.keys import composite_key
-from quench.operators.enrich import Dimension, attach_lookup, dimension, enrich_available, join_dimensions
+from quench.operators.enrich import Dimension, attach_lookup, dimension, distinct_keys, enrich_available, join_dimensions, join_to_keys
 from quench.operators.indexing import dense_index
 from quench.operators.joins import DEFAULT_BROADCAST_MAX_BYTES
 from quench.operators.lookups import (
@@ -307,30 +307,21 @@ def lookup_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lookup: current specimens, those whose key is complete, and those that found an entry.
 
-    The three match flags are computed by the same left joins as the tidy job, then one
-    aggregate with partial (map-side) sums gives all three lookups' counts.
+    Lookups too large to broadcast are joined to the distinct keys of the specimens, each with its number of specimens.
     """
-    current = current_versions(load_specimens(spark, data_dir)).select(
-        "specimen_id", "grade", "heat_no", "treatment_no"
-    )
+    columns = ["grade", "heat_no", "treatment_no"]
+    current = current_versions(load_specimens(spark, data_dir).select("specimen_id", "recorded_at", *columns))
     lookups = load_lookups(spark, data_dir)
     profiles = lookup_profiles(lookups)
-    out = current
-    for name in LOOKUP_ORDER:
-        out = attach_lookup(
-            out,
-            lookups[name],
-            name,
-            LOOKUP_KEYS[name],
-            names=[],
-            matched_column=f"{name}_matched",
-            profile=profiles[name],
-        )
-    aggs = [F.count(F.lit(1)).alias("n_specimens")]
+    dims = [dimension(lookups[n], n, LOOKUP_KEYS[n], columns, names=[], profile=profiles[n]) for n in LOOKUP_ORDER]
+    small = all(d.broadcast for d in dims)
+    keys = current.withColumn("count", F.lit(1).cast("long")) if small else distinct_keys(current, columns)[0]
+    out = join_to_keys(keys, dims, matched=True)
+    aggs = [F.coalesce(F.sum("count"), F.lit(0)).alias("n_specimens")]
     for name in LOOKUP_ORDER:
         keyed = composite_key(*LOOKUP_KEYS[name]).isNotNull()
-        aggs.append(F.sum(F.when(keyed, 1).otherwise(0)).cast("long").alias(f"{name}_keyed"))
-        aggs.append(F.sum(F.when(F.col(f"{name}_matched"), 1).otherwise(0)).cast("long").alias(f"{name}_hit"))
+        aggs.append(F.sum(F.when(keyed, F.col("count")).otherwise(0)).alias(f"{name}_keyed"))
+        aggs.append(F.sum(F.when(F.col(f"{name}_matched"), F.col("count")).otherwise(0)).alias(f"{name}_hit"))
     totals = out.agg(*aggs)
     stack = ", ".join(f"'{n}', {n}_keyed, {n}_hit" for n in LOOKUP_ORDER)
     return totals.selectExpr(
