@@ -44,8 +44,8 @@ def write_by_target(tidy: DataFrame, path: str, encoding: str = GBK) -> None:
 
 
 def write_single_table(df: DataFrame, path: str, encoding: str = GBK) -> None:
-    """One table folder with a header row, replacing what was there."""
-    write_csv(df, path, encoding=encoding)
+    """One table folder of gzipped files with a header row, replacing what was there."""
+    write_csv(df, path, encoding=encoding, options={"compression": "gzip"})
 
 
 def _require_unique(df: DataFrame, key: str, what: str) -> None:
