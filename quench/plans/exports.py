@@ -35,12 +35,13 @@ def export_specimens_gbk(spark: SparkSession, data_dir: str, path: str | None =
 
 
 def write_by_target(tidy: DataFrame, path: str, encoding: str = GBK) -> None:
-    """One folder per target (``target=<name>``) with a header row; only the targets written are replaced.
+    """One folder per target (``target=<name>``) of gzipped files with a header row; only the targets written are replaced.
 
-    Dynamic partition overwrite rewrites exactly the target folders present in ``tidy`` and
-    leaves every other target's files in place.
+    Each target is a write of its own, as one write of all would first sort every task's rows by target.
     """
-    write_csv(tidy, path, encoding=encoding, partition_by=["target"], options={"partitionOverwriteMode": "dynamic"})
+    for (target,) in sorted(tidy.select("target").distinct().collect()):
+        rows = tidy.where(F.col("target") == target).drop("target")
+        write_csv(rows, f"{path}/target={target}", encoding=encoding, options={"compression": "gzip"})
 
 
 def write_single_table(df: DataFrame, path: str, encoding: str = GBK) -> None:
