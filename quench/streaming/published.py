@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quench.functions.cells import is_present
 from quench.functions.keys import composite_key
+from quench.operators.enrich import KEYS, distinct_keys, with_keys
 from quench.operators.joins import fits_broadcast, join_unique
 from quench.operators.lookups import entry_changes
 from quench.operators.reshape import split_by_target
@@ -34,13 +35,13 @@ class PublishedTargets:
         self.dimensions = specimen_dimensions(lookups)
         self.entries = sum(d.rows for d in self.dimensions)
 
-    def _enriched(self, specimens: DataFrame) -> DataFrame:
-        rows = enrich_specimens(specimens, self.lookups, self.dimensions).select(*SPECIMEN_COLUMNS, *LOOKUP_ATTRIBUTES)
+    def _enriched(self, specimens: DataFrame, keyed: DataFrame) -> DataFrame:
+        rows = enrich_specimens(specimens, self.lookups, self.dimensions, keyed).select(*SPECIMEN_COLUMNS, *LOOKUP_ATTRIBUTES)
         return rows.withColumn("_version", F.struct("recorded_at", F.lit(self.entries).cast("long").alias("entries")))
 
     def add_specimens(self, batch: DataFrame, batch_id: str) -> None:
         """Publish a batch of new, corrected, late or repeated measurements; the same batch again changes nothing."""
-        self.table.merge(self._enriched(current_versions(batch)), f"specimens-{batch_id}")
+        self.table.merge(self._enriched(current_versions(batch), batch), f"specimens-{batch_id}")
 
     def add_entries(self, late: dict[str, DataFrame]) -> DataFrame:
         """Take new or corrected lookup entries into the published tables and list the specimens affected.
@@ -56,15 +57,22 @@ class PublishedTargets:
         changes = store(changes, "entry-changes")
         n_targets = sum(is_present(t).cast("int") for t in SPECIMEN_TARGETS)
         keys = F.array(*[F.struct(F.lit(n).alias("lookup"), composite_key(*LOOKUP_KEYS[n]).alias("lookup_key")) for n in LOOKUP_ORDER])
+        columns = ["grade", "heat_no", "treatment_no"]
         current = self.table.current().withColumn("n_targets", n_targets).where("n_targets > 0")
-        keyed = current.select("specimen_id", "n_targets", F.inline(keys)).where("lookup_key IS NOT NULL")
+        current = store(current.select("specimen_id", "n_targets", *columns), "current-keys")
+        # Changes are looked up once for all specimens with the same keys.
+        distinct, heavy = distinct_keys(current, columns)
+        keyed = distinct.select(KEYS, F.inline(keys)).where("lookup_key IS NOT NULL")
         keyed = keyed.withColumn("_entry", _entry(F.col("lookup"), F.col("lookup_key"))).drop("lookup_key")
-        affected = join_unique(keyed, changes, "_entry", fits_broadcast(changes)).where("change IS NOT NULL")
+        changed = join_unique(keyed, changes, "_entry", fits_broadcast(changes)).where("change IS NOT NULL")
+        changed = store(changed.groupBy(KEYS).agg(F.collect_list(F.struct("lookup", "change")).alias("found")), "changed-keys")
+        affected = join_unique(with_keys(current, columns).drop(*columns), changed, KEYS, fits_broadcast(changed), heavy)
+        affected = affected.where("found IS NOT NULL").select("specimen_id", "n_targets", F.inline("found"))
         affected = store(affected.select("specimen_id", "lookup", "change", "n_targets"), "affected-specimens")
 
         self._use({n: raw.unionByName(late[n]) if n in late else raw for n, raw in self.lookups.items()})
         again = self.table.current().select(*SPECIMEN_COLUMNS).join(affected.select("specimen_id"), "specimen_id", "left_semi")
-        self.table.merge(self._enriched(again), f"entries-{self.entries}")
+        self.table.merge(self._enriched(again, current), f"entries-{self.entries}")
         return affected
 
     def by_target(self) -> DataFrame:
