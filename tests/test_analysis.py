@@ -1,12 +1,16 @@
+import os
+
 import pytest
 from oracle import assert_same
 from pyspark.sql import functions as F
 from tables import sf_dir
 
 from quench.operators.joins import heavy_keys, join_unique
+from quench.operators.ranks import count_values, group_medians, with_mean_rank
 from quench.plans import analysis, exports, prepare
 from quench.plans.tidy import load_lookups, load_specimens, tidy_long
 from quench.schema import CHEMISTRY_COLUMNS, FEATURE_COLUMNS, SHEET_TARGETS
+from quench.session import checkpoint_dir
 from quench.sources.csv import read_csv_in_order, write_csv
 
 
@@ -30,6 +34,22 @@ def test_rank_correlation_matches_pandas(spark):
         assert r.rank_correlation == pytest.approx(pairs.y.rank().corr(pairs[r.element].rank()), abs=1e-9)
 
 
+def test_ranks_and_medians_store_distinct_values_only(spark):
+    def stored():
+        folder = checkpoint_dir(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+    rows = spark.range(100_000).select((F.col("id") % 3).cast("string").alias("g"), F.floor(F.sqrt(F.col("id") % 1_000)).cast("double").alias("v"))
+    before = stored()
+    ranked = with_mean_rank(rows, "g", "v", "rank")
+    medians = {r.g: (r.n, r.median) for r in group_medians(count_values(rows, "g", "v"), "g", "v", "median").collect()}
+    assert stored() - before < 200_000
+    values = rows.toPandas().groupby("g").v
+    assert medians == {g: (len(v), v.median()) for g, v in values}
+    expected = {(g, x): rank - (len(v) + 1) / 2 for g, v in values for x, rank in zip(v, v.rank())}
+    assert {(r.g, r.v): r.rank for r in ranked.distinct().collect()} == expected
+
+
 def test_element_names_stay_apart(spark, scratch_dir):
     data = spark.read.parquet(f"{sf_dir('sf0.001')}/sheet.parquet").limit(3)
     sheet = data.withColumn("other", F.lit("CO0.1，Co0.2，a b0.3，0.4，x.y`0.5"))
