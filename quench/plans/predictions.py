@@ -21,10 +21,11 @@ from quench.operators.regression import (
     predict_linear,
     with_inputs,
 )
-from quench.operators.reshape import targets_long
+from quench.operators.reshape import split_by_target, targets_long
+from quench.operators.versions import current_versions
 from quench.plans.prepare import load_sheet, sheet_features, write_quarantine
-from quench.plans.tidy import load_lookups, load_specimens, tidy_long
-from quench.schema import CATEGORY_COLUMNS, CHEMISTRY_COLUMNS, FEATURE_ELEMENTS, SHEET_TARGETS
+from quench.plans.tidy import enrich_specimens, load_lookups, load_specimens
+from quench.schema import CATEGORY_COLUMNS, CHEMISTRY_COLUMNS, FEATURE_ELEMENTS, SHEET_TARGETS, SPECIMEN_TARGETS
 from quench.session import scratch_path, store
 
 log = logging.getLogger(__name__)
@@ -112,14 +113,18 @@ def predict_new_heats(spark: SparkSession, data_dir: str, path: str | None = Non
 
     R² per target over these predictions is stored under ``path`` and logged.
     """
-    tidy = tidy_long(load_specimens(spark, data_dir), load_lookups(spark, data_dir)).where("heat_no IS NOT NULL AND abs(y) < double('inf')")
+    measured = F.greatest(*[F.coalesce(F.abs(t) < float("inf"), F.lit(False)) for t in SPECIMEN_TARGETS])
+    current = current_versions(load_specimens(spark, data_dir)).where(F.col("heat_no").isNotNull() & measured)
+    current = store(current.select("specimen_id", "grade", "heat_no", "treatment_no", *SPECIMEN_TARGETS), "heat-specimens")
+    heats = seeded_positions(current.select("heat_no").distinct(), "heat_no")
+    heats = store(heats.select("heat_no", (F.col("position") % HEAT_FOLDS + 1).cast("int").alias("fold")), "heat-folds")
+    # Folds come before the lookups' many columns, and a specimen's properties, which share all inputs, stay side by side.
+    tidy = enrich_specimens(join_unique(current, heats, "heat_no", fits_broadcast(heats)), load_lookups(spark, data_dir), keyed=current)
     texts = ["grade", "phase", "grain_size", "inclusion_rating", "steps", "furnace"]
     categories = [F.when(F.col(c).isNotNull(), F.xxhash64(c)) for c in texts]
     numbers = [F.col(c) for c in CHEMISTRY_COLUMNS] + [F.col(c).try_cast("double") for c in ("grain_size", "hardness_hb")]
-    rows = store(with_inputs(tidy, numbers, categories).select("specimen_id", "target", "heat_no", "y", "numbers", "places"), "heat-rows")
-    heats = seeded_positions(rows.select("heat_no").distinct(), "heat_no")
-    heats = store(heats.select("heat_no", (F.col("position") % HEAT_FOLDS + 1).cast("int").alias("fold")), "heat-folds")
-    rows = join_unique(rows, heats, "heat_no", fits_broadcast(heats))
+    wide = with_inputs(tidy, numbers, categories).select("specimen_id", "heat_no", "fold", *SPECIMEN_TARGETS, "numbers", "places")
+    rows = split_by_target(store(wide, "heat-rows"), SPECIMEN_TARGETS).where("abs(y) < double('inf')")
     moments = gather_moments(rows)
     fitted = {(t, f): fit_ridge(m for (u, g), m in moments.items() if u == t and g != f) for t, f in moments}
     found = store(predict_linear(rows, {k: m for k, m in fitted.items() if m}), "heat-predictions")

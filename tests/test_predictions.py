@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from quench.operators.reshape import targets_long
 from quench.plans import predictions
 from quench.plans.prepare import load_sheet, sheet_features
 from quench.schema import SHEET_TARGETS
+from quench.session import checkpoint_dir
 
 
 def test_merged_moments_keep_their_precision():
@@ -82,3 +85,11 @@ def test_new_heats_share_no_fold(spark):
     for target, fold in {(r.target, r.fold) for r in found}:
         others = sum(r.target == target and r.fold != fold for r in found)
         assert all(r.n_train == others for r in found if (r.target, r.fold) == (target, fold))
+
+
+def test_inputs_of_a_specimen_are_stored_once(spark):
+    folder = checkpoint_dir(spark)
+    before = set(os.listdir(folder.removeprefix("file:")))
+    found = predictions.predict_new_heats(spark, sf_dir("sf0.001"))
+    (name,) = [n for n in os.listdir(folder.removeprefix("file:")) if n.startswith("heat-rows") and n not in before]
+    assert spark.read.parquet(f"{folder}/{name}").count() == found.select("specimen_id").distinct().count() < found.count()
