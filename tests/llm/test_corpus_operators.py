@@ -251,6 +251,17 @@ def test_context_counts_are_exact_however_many_there_are(docs):
     assert checked == set(seen)
 
 
+def test_mixing_weights_learn_from_every_training_text(spark):
+    # Made up for the test: random letters.
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(list("abcde "), 5_000)) for _ in range(60)]
+    rows = spark.createDataFrame([(i, t, i % 6 > 0) for i, t in enumerate(texts)], "id long, text string, counted boolean")
+    counted = scoring.count_contexts(rows, np.zeros(0, np.uint64), 4).cache()
+    short = spark.sparkContext.broadcast(scoring.short_contexts(counted))
+    model = scoring.fit_mixing_model(counted, short)
+    assert model.seen.sum() == pytest.approx(8 * 50 * 5_001)
+
+
 def test_words_of_plain_texts_are_those_of_the_pattern():
     rng = np.random.default_rng(6)
     for _ in range(20_000):
