@@ -90,7 +90,7 @@ def with_keys(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def distinct_keys(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, list]:
     """The stored table ``(KEYS, columns…, count)`` of the keys that ``rows`` have, and the few with a large share of the rows."""
-    keys = store(with_keys(rows, columns).groupBy(KEYS, *columns).count(), "lookup-keys")
+    keys = store(with_keys(rows.groupBy(*columns).count(), columns), "lookup-keys")
     total = keys.agg(F.sum("count")).first()[0] or 0
     return keys, [r[0] for r in keys.where(F.col("count") > HEAVY_SHARE * total).select(KEYS).collect()]
 
@@ -110,7 +110,8 @@ def join_dimensions(facts: DataFrame, dimensions: list[Dimension], keyed: DataFr
 
     If one is too large to broadcast, they are joined to the distinct keys of the facts first, and
     what was found to the facts, whose wide rows are thus shuffled once however many lookups there
-    are. ``keyed`` may name other rows with at least the same keys that are cheaper to read.
+    are. The key columns come back with what was found, so that these rows carry them only once.
+    ``keyed`` may name other rows with at least the same keys that are cheaper to read.
     """
     if all(d.broadcast for d in dimensions):
         for d in dimensions:
@@ -118,8 +119,9 @@ def join_dimensions(facts: DataFrame, dimensions: list[Dimension], keyed: DataFr
         return facts
     columns = list(dict.fromkeys(c for d in dimensions for c in d.key_columns))
     keys, heavy = distinct_keys(facts if keyed is None else keyed, columns)
-    found = store(join_to_keys(keys.drop("count"), dimensions).drop(*columns), "lookup-values")
-    return join_unique(with_keys(facts, columns), found, KEYS, fits_broadcast(found), heavy).drop(KEYS)
+    found = store(join_to_keys(keys.drop("count"), dimensions), "lookup-values")
+    joined = join_unique(with_keys(facts, columns).drop(*columns), found, KEYS, fits_broadcast(found), heavy)
+    return joined.select(*[F.col(f"`{c}`") for c in facts.columns + [a for d in dimensions for a in d.attributes]])
 
 
 def attach_lookup(

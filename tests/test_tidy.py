@@ -2,6 +2,7 @@ import pytest
 from tables import sf_dir
 from oracle import assert_same
 
+from quench.operators import enrich, joins
 from quench.plans import tidy
 
 
@@ -52,6 +53,23 @@ def test_wide_rows_are_shuffled_once_for_all_lookups(spark):
     assert plan.count("Join ") == 1
 
 
+def test_shuffled_rows_carry_their_lookup_keys_once(spark, monkeypatch):
+    carried = []
+
+    def join_unique(rows, table, key, *args):
+        carried.append((key, rows.columns))
+        return joins.join_unique(rows, table, key, *args)
+
+    monkeypatch.setattr(enrich, "join_unique", join_unique)
+    d = sf_dir("odd")
+    specimens = tidy.load_specimens(spark, d)
+    dims = tidy.specimen_dimensions(tidy.load_lookups(spark, d), specimens.columns, broadcast_max_bytes=None)
+    joined = enrich.join_dimensions(specimens, dims)
+    assert joined.columns[: len(specimens.columns)] == specimens.columns
+    wide = [columns for key, columns in carried if key == enrich.KEYS]
+    assert len(wide) == 1 and not {"grade", "heat_no", "treatment_no"} & set(wide[0])
+
+
 def test_repeated_lookup_entries_match_the_repeated_keys(spark):
     d = sf_dir("odd")
     entries = tidy.repeated_lookup_entries(spark, d).toPandas()
