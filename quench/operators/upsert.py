@@ -41,8 +41,11 @@ class VersionedTable:
         self.version = version
         self.counted = counted
 
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Append ``batch``; False if a batch of this id is there already."""
+    def merge(self, batch: DataFrame, batch_id: str, settled: bool = False) -> bool:
+        """Append ``batch``; False if a batch of this id is there already.
+
+        A ``settled`` batch has one row per key, and is written without a shuffle to find that row.
+        """
         folder = f"batches/{quote(str(batch_id), safe='')}"
         if _exists(self.spark, f"{self.root}/rows/{folder}/_SUCCESS"):
             return False
@@ -50,7 +53,8 @@ class VersionedTable:
         if self.counted:
             copies = batch.groupBy(self.key, self.version).agg(F.count(F.lit(1)).alias("copies"))
             copies.withColumn("batch_id", F.lit(str(batch_id))).write.mode("append").parquet(f"{self.root}/copies/{folder}")
-        current_versions(batch, self.key, self.version).write.mode("append").parquet(f"{self.root}/rows/{folder}")
+        rows = batch if settled else current_versions(batch, self.key, self.version)
+        rows.write.mode("append").parquet(f"{self.root}/rows/{folder}")
         return True
 
     def _read(self, name: str) -> DataFrame:

@@ -41,7 +41,7 @@ class PublishedTargets:
 
     def add_specimens(self, batch: DataFrame, batch_id: str) -> None:
         """Publish a batch of new, corrected, late or repeated measurements; the same batch again changes nothing."""
-        self.table.merge(self._enriched(current_versions(batch), batch), f"specimens-{batch_id}")
+        self.table.merge(self._enriched(current_versions(batch), batch), f"specimens-{batch_id}", settled=True)
 
     def add_entries(self, late: dict[str, DataFrame]) -> DataFrame:
         """Take new or corrected lookup entries into the published tables and list the specimens affected.
@@ -72,7 +72,7 @@ class PublishedTargets:
 
         self._use({n: raw.unionByName(late[n]) if n in late else raw for n, raw in self.lookups.items()})
         again = self.table.current().select(*SPECIMEN_COLUMNS).join(affected.select("specimen_id"), "specimen_id", "left_semi")
-        self.table.merge(self._enriched(again, current), f"entries-{self.entries}")
+        self.table.merge(self._enriched(again, current), f"entries-{self.entries}", settled=True)
         return affected
 
     def by_target(self) -> DataFrame:

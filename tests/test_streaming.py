@@ -5,6 +5,7 @@ from tables import sf_dir
 from oracle import assert_same
 from pyspark.sql import functions as F
 
+from quench.operators import upsert
 from quench.operators.upsert import VersionedTable
 from quench.operators.lookups import entry_changes
 from quench.plans.tidy import TIDY_BY_TARGET_SQL, load_lookups
@@ -117,6 +118,15 @@ def test_late_lookup_entries_reach_the_published_tables(spark, sf, scratch_dir):
     assert_same(published.by_target(), TIDY_BY_TARGET_SQL, d)
 
 
+def test_enriched_batches_are_not_shuffled_again_to_be_stored(spark, scratch_dir, monkeypatch):
+    d = sf_dir("odd")
+    published = PublishedTargets(spark, os.path.join(scratch_dir, "p"), load_lookups(spark, d))
+    with monkeypatch.context() as m:
+        m.setattr(upsert, "current_versions", lambda *_: pytest.fail("the batch already has one row per specimen"))
+        published.add_specimens(spark.read.parquet(f"{d}/specimens.parquet"), "1")
+    assert_same(published.by_target(), TIDY_BY_TARGET_SQL, d)
+
+
 def test_entry_changes(spark):
     schema = "lookup_key string, entry_no long, values array<string>"
     raw = spark.createDataFrame(
